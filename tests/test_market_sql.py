@@ -1,0 +1,26 @@
+"""Market-data jobs against their reference SQL, over the sf0.01 and odd tables."""
+
+import os
+
+import pytest
+
+from helpers import assert_same, duck, spark_rows
+from tickscope import jobs
+from tickscope.sql import reference_sql
+
+CASES = [
+    ("quote_bars", ["symbol", "session", "ts"]),
+    ("trade_bars", ["symbol", "session", "ts"]),
+    ("build_features", ["symbol", "session", "ts"]),
+    ("features_60s", ["symbol", "session", "ts"]),
+    ("hourly_features", ["symbol", "ts"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,key", CASES)
+def test_matches_reference_sql(spark, data_root, folder, name, key):
+    sf_dir = os.path.join(data_root, folder)
+    got = spark_rows(getattr(jobs, name)(spark, sf_dir))
+    want = duck(sf_dir, reference_sql(name))
+    assert_same(got, want[list(got.columns)] if set(got.columns) == set(want.columns) else want, key, rel=1e-7, abs_=1e-9)
