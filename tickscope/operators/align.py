@@ -63,7 +63,30 @@ def forward_fill(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*KEYS, "ts", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
 
 
+def filled_grid(rows: DataFrame, cols: list[str], bar_seconds: int = 1, keep: str | None = None) -> DataFrame:
+    """Regular grid of ``rows`` with ``cols`` carried forward, built without a join.
+
+    The sparse rows are forward-filled in one window (bounded by the bar count
+    of a series), and each row is then repeated over the empty bars up to the
+    next row. This equals ``forward_fill(regular_grid(rows), cols)`` but never
+    shuffles the dense rows. With ``keep``, only bars where that filled column
+    is non-NULL are produced (filtered before the rows are repeated).
+    """
+    step = F.expr(f"INTERVAL {int(bar_seconds)} SECONDS")
+    w = Window.partitionBy(*KEYS).orderBy("ts")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = rows.select(
+        *KEYS, "ts",
+        *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in cols],
+        F.lead("ts").over(w).alias("_next"),
+    )
+    if keep is not None:
+        filled = filled.where(F.col(keep).isNotNull())
+    last_bar = F.coalesce(F.col("_next") - step, F.col("ts"))
+    return filled.select(*KEYS, F.explode(F.sequence("ts", last_bar, step)).alias("ts"), *cols)
+
+
 def aligned_grid(features: DataFrame, factors: DataFrame) -> DataFrame:
     """The aligned grid: regular seconds, forward-filled, from the first scored second on."""
-    g = forward_fill(regular_grid(attach_factor(features, factors)), GRID_COLUMNS)
-    return g.where(F.col("urgency_pca1").isNotNull()).select(*KEYS, "ts", *GRID_COLUMNS)
+    g = filled_grid(attach_factor(features, factors), GRID_COLUMNS, keep="urgency_pca1")
+    return g.select(*KEYS, "ts", *GRID_COLUMNS)

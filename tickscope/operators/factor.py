@@ -19,11 +19,13 @@ Definitions:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,3 +181,8 @@ def factor_report(model: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.row_number().over(w).cast("int").alias("loading_rank"),
         "explained_ratio",
     )
+
+
+# Python workers receive this module's functions by value, so a job runs even
+# where the package is importable only on the driver.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
