@@ -8,6 +8,7 @@ lineage instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -15,10 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A cluster session must name one. A local-mode session runs every task on
+    this machine, so when it names none a fresh local folder is set as its
+    checkpoint dir; on a cluster the job stops instead.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder all executors share")
+        path = tempfile.mkdtemp(prefix="tickscope-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
