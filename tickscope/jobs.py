@@ -19,6 +19,7 @@ from tickscope.operators.bars import quote_bars as quote_bars_op
 from tickscope.operators.bars import trade_bars as trade_bars_op
 from tickscope.operators.factor import FACTOR_INPUTS, complete_rows, standardize
 from tickscope.operators.factor import factor_report as factor_report_op
+from tickscope.operators.features import spread_profile as spread_profile_op
 from tickscope.operators.replay import with_slice_regime
 from tickscope.operators.stats import approx_group_quantiles, first_rows, group_quantiles
 from tickscope.plans import incremental, ingest, study
@@ -95,6 +96,12 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features_plan(q, t, 3600, keys=("symbol",))
 
 
+def spread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and UTC hour of day: bars, median and mean spread, book imbalance and volume."""
+    q, t = _ticks(spark, data_dir)
+    return spread_profile_op(build_features_plan(q, t, 1))
+
+
 def first_bars(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` one-second quote bars of every series, ranked from 1."""
     bars = quote_bars_op(read_table(spark, data_dir, "quote_ticks"), 1)
@@ -465,3 +472,8 @@ def execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = stage(costs.execution_summary(_recorded_fills(spark, data_dir)), f"{work}/summary")
     write_report(summary, f"{work}/summary_csv")
     return summary
+
+
+def passive_fill_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded passive fill rate against the predicted fill probability, per mode and bucket."""
+    return costs.passive_fill_calibration(_recorded_fills(spark, data_dir))

@@ -160,3 +160,34 @@ def cost_by_regime(fills_with_regime: DataFrame, keys: Sequence[str] = ("order_i
         qty_sum.alias("exec_qty_sum"),
         slip.alias("slippage"),
     )
+
+
+# Width of the predicted passive-fill-probability buckets used for calibration.
+CALIBRATION_BUCKET = 0.1
+
+
+def passive_fill_calibration(fills: DataFrame, bucket_width: float = CALIBRATION_BUCKET) -> DataFrame:
+    """Per mode and bucket of predicted passive fill probability: how often resting orders really filled.
+
+    Only passive decisions count ('passive_fill' and 'passive_no_fill' rows
+    with a prediction). ``bucket`` = floor(p_fill_passive / bucket_width);
+    ``fill_rate`` = n_filled / n_passive; ``calibration_gap`` = fill_rate -
+    mean_p_fill, positive when the model is too pessimistic. The groups are a
+    handful of buckets, so the aggregate combines map-side almost entirely.
+    """
+    action, p = F.col("action"), F.col("p_fill_passive")
+    passive = fills.where(action.isin("passive_fill", "passive_no_fill") & p.isNotNull())
+    bucket = F.floor(p / F.lit(float(bucket_width))).cast("int")
+    g = passive.groupBy("mode", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_passive"),
+        F.count_if(action == "passive_fill").alias("n_filled"),
+        F.avg(p).alias("mean_p_fill"),
+    )
+    rate = F.col("n_filled") / F.col("n_passive")
+    return g.select(
+        "mode", "bucket",
+        (F.col("bucket") * F.lit(float(bucket_width))).alias("p_lo"),
+        ((F.col("bucket") + 1) * F.lit(float(bucket_width))).alias("p_hi"),
+        "n_passive", "n_filled", rate.alias("fill_rate"), "mean_p_fill",
+        (rate - F.col("mean_p_fill")).alias("calibration_gap"),
+    )

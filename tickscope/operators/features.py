@@ -73,3 +73,21 @@ def add_features(bars: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFra
 def features(quote_bars: DataFrame, trade_bars: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """The feature table: joined bars plus the derived columns, one row per quote bar."""
     return add_features(join_bars(quote_bars, trade_bars, keys), keys)
+
+
+def spread_profile(features: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Intraday liquidity profile: per series and UTC hour of day, the bars, the exact median and
+    mean spread, the mean book imbalance and the traded volume.
+
+    Grouping by series and hour bounds each exact median's buffer by one
+    hour of bars (3,600 at one-second bars).
+    """
+    keys = list(keys)
+    hour = F.hour("ts").alias("hour")
+    return features.groupBy(*keys, hour).agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        F.percentile("spread", F.lit(0.5)).alias("median_spread"),
+        F.avg("spread").alias("mean_spread"),
+        F.avg("book_imbalance").alias("mean_book_imbalance"),
+        F.sum("vol_1s").alias("volume"),
+    )
