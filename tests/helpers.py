@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["quote_ticks", "trade_ticks", "parent_orders", "child_fills", "exec_policies"]
@@ -21,44 +22,49 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.to_datetime64()
-    return v
+def spark_rows(df) -> pd.DataFrame:
+    """The whole result as pandas (Arrow transfer when the session enables it)."""
+    return df.toPandas()
 
 
-def spark_rows(df) -> pd.DataFrame:
-    rows = [r.asDict() for r in df.collect()]
-    return pd.DataFrame(rows, columns=df.columns)
+def _canon(s: pd.Series) -> pd.Series:
+    """Dates and instants as naive UTC datetime64[us]; NaN and None as missing."""
+    if isinstance(s.dtype, pd.DatetimeTZDtype):
+        return s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
+    if pd.api.types.is_datetime64_any_dtype(s.dtype):
+        return s.astype("datetime64[us]")
+    if s.dtype == object:
+        first = s.dropna()
+        if len(first) and isinstance(first.iloc[0], (dt.date, dt.datetime, pd.Timestamp)):
+            conv = pd.to_datetime(s, utc=True)
+            return conv.dt.tz_localize(None).astype("datetime64[us]")
+    return s
+
+
+def _is_float(s: pd.Series) -> bool:
+    return pd.api.types.is_float_dtype(s.dtype)
 
 
 def assert_same(got: pd.DataFrame, want: pd.DataFrame, key: list[str], rel: float = 1e-9, abs_: float = 1e-9):
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
-    g = got.map(_norm).sort_values(key, kind="mergesort").reset_index(drop=True)
-    w = want.map(_norm).sort_values(key, kind="mergesort").reset_index(drop=True)
+    g = got.apply(_canon).sort_values(key, kind="mergesort").reset_index(drop=True)
+    w = want.apply(_canon).sort_values(key, kind="mergesort").reset_index(drop=True)
     bad = []
     for c in got.columns:
-        for i, (a, b) in enumerate(zip(g[c], w[c])):
-            if a is None or b is None or (isinstance(a, float) and pd.isna(a)) or (isinstance(b, float) and pd.isna(b)):
-                if not ((a is None or pd.isna(a)) and (b is None or pd.isna(b))):
-                    bad.append((c, i, a, b))
-            elif isinstance(a, float) or isinstance(b, float):
-                if not math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_):
-                    bad.append((c, i, a, b))
-            elif a != b:
-                bad.append((c, i, a, b))
+        a, b = g[c], w[c]
+        if _is_float(a) or _is_float(b):
+            x = pd.to_numeric(a, errors="coerce").to_numpy(dtype=float)
+            y = pd.to_numeric(b, errors="coerce").to_numpy(dtype=float)
+            both_missing = np.isnan(x) & np.isnan(y)
+            with np.errstate(invalid="ignore"):
+                ok = both_missing | np.isclose(x, y, rtol=rel, atol=abs_)
+        else:
+            both_missing = (a.isna() & b.isna()).to_numpy()
+            same = (a.astype(object).to_numpy() == b.astype(object).to_numpy())
+            ok = both_missing | (same & ~a.isna().to_numpy() & ~b.isna().to_numpy())
+        rows = np.flatnonzero(~ok)
+        bad += [(c, int(i), a.iloc[i], b.iloc[i]) for i in rows[:10]]
         if len(bad) > 20:
             break
     assert not bad, f"{len(bad)} mismatches, first: {bad[:10]}\nrow: {g.iloc[bad[0][1]].to_dict()}\nwant: {w.iloc[bad[0][1]].to_dict()}"

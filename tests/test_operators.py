@@ -243,3 +243,45 @@ def test_done_after_completion(spark):
     pols = spark.createDataFrame([("baseline", 0.0, 0.0, 0.0, False, 0.5)], POLICIES)
     rows = sorted(replay_orders(slices, pols).collect(), key=lambda r: r.log_seq)
     assert [r.action for r in rows] == ["cross", "done"] and rows[1].exec_px is None
+
+
+def test_passive_fill_calibration_buckets(spark):
+    # Made-up fill log rows: passive decisions in two buckets, plus rows that must not count
+    # (a cross, a passive row without a prediction).
+    rows = [
+        ("live", "passive_fill", 0.12), ("live", "passive_no_fill", 0.18), ("live", "passive_no_fill", 0.15),
+        ("live", "passive_fill", 0.95), ("live", "cross", 0.15), ("live", "passive_fill", None),
+        ("live_urgent", "passive_no_fill", 0.55),
+    ]
+    fills = spark.createDataFrame(rows, "mode string, action string, p_fill_passive double")
+    got = {(r["mode"], r["bucket"]): r for r in costs.passive_fill_calibration(fills).collect()}
+    assert set(got) == {("live", 1), ("live", 9), ("live_urgent", 5)}
+    low = got[("live", 1)]
+    assert (low["n_passive"], low["n_filled"]) == (3, 1)
+    assert low["fill_rate"] == pytest.approx(1 / 3)
+    assert low["mean_p_fill"] == pytest.approx(0.15)
+    assert low["calibration_gap"] == pytest.approx(1 / 3 - 0.15)
+    assert got[("live", 9)]["fill_rate"] == 1.0
+    assert got[("live_urgent", 5)]["n_filled"] == 0
+
+
+def test_spread_profile_by_hour(spark):
+    from tickscope.operators.features import spread_profile
+
+    base = dt.datetime(2019, 11, 1, 9, 0, 0)
+    rows = [
+        ("TEST-PERP", dt.date(2019, 11, 1), base, 1.0, 0.5, 2.0),
+        ("TEST-PERP", dt.date(2019, 11, 1), base + dt.timedelta(seconds=1), 3.0, None, 0.0),
+        ("TEST-PERP", dt.date(2019, 11, 1), base + dt.timedelta(seconds=2), None, -0.5, 1.0),
+        ("TEST-PERP", dt.date(2019, 11, 1), base + dt.timedelta(hours=1), 5.0, 0.0, 0.0),
+    ]
+    feats = spark.createDataFrame(rows, "symbol string, session date, ts timestamp, spread double, book_imbalance double, vol_1s double")
+    got = {r["hour"]: r for r in spread_profile(feats).collect()}
+    assert set(got) == {9, 10}
+    nine = got[9]
+    assert nine["n_bars"] == 3
+    assert nine["median_spread"] == 2.0
+    assert nine["mean_spread"] == 2.0
+    assert nine["mean_book_imbalance"] == 0.0
+    assert nine["volume"] == 3.0
+    assert got[10]["median_spread"] == 5.0
