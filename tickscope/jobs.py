@@ -19,6 +19,7 @@ from tickscope.operators.bars import quote_bars as quote_bars_op
 from tickscope.operators.bars import trade_bars as trade_bars_op
 from tickscope.operators.factor import FACTOR_INPUTS, complete_rows, standardize
 from tickscope.operators.factor import factor_report as factor_report_op
+from tickscope.operators.factor import factor_stability as factor_stability_op
 from tickscope.operators.features import spread_profile as spread_profile_op
 from tickscope.operators.replay import with_slice_regime
 from tickscope.operators.stats import approx_group_quantiles, first_rows, group_quantiles
@@ -257,6 +258,12 @@ def factor_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.model_table(wide, ["symbol"])
 
 
+def factor_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and session, the factor's change from the symbol's previous fitted session."""
+    work = run_dir(spark, "factor_stability")
+    return factor_stability_op(study.fit_model(_features(spark, data_dir, work), work))
+
+
 def factor_60s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urgency factor fitted on 60-second feature bars."""
     work = run_dir(spark, "factor_60s")

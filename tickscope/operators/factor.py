@@ -183,6 +183,34 @@ def factor_report(model: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def factor_stability(wide_model: DataFrame, inputs: Sequence[str] = FACTOR_INPUTS) -> DataFrame:
+    """Per symbol and fitted session, how far the factor moved since the symbol's previous
+    fitted session.
+
+    ``loading_cosine`` = sum over the inputs of loading times the previous
+    session's loading; both are unit vectors, so 1 is the same factor, -1 the
+    same axis with the sign flipped and 0 an unrelated one. NULL (and no
+    previous session) on a symbol's first fitted session. ``wide_model`` has one
+    row per (symbol, session) with ``loading_<input>`` columns. The window holds
+    one symbol's sessions, a few rows per trading day.
+    """
+    w = Window.partitionBy("symbol").orderBy("session")
+    cosine = None
+    for c in inputs:
+        term = F.col(f"loading_{c}") * F.lag(f"loading_{c}").over(w)
+        cosine = term if cosine is None else cosine + term
+    prev_ratio = F.lag("explained_ratio").over(w)
+    return wide_model.select(
+        "symbol", "session",
+        F.lag("session").over(w).alias("prev_session"),
+        F.col("n_rows").cast("long").alias("n_rows"),
+        "explained_ratio",
+        prev_ratio.alias("prev_explained_ratio"),
+        (F.col("explained_ratio") - prev_ratio).alias("explained_change"),
+        cosine.alias("loading_cosine"),
+    )
+
+
 # Python workers receive this module's functions by value, so a job runs even
 # where the package is importable only on the driver.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
