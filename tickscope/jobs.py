@@ -484,3 +484,19 @@ def execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def passive_fill_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded passive fill rate against the predicted fill probability, per mode and bucket."""
     return costs.passive_fill_calibration(_recorded_fills(spark, data_dir))
+
+
+def replay_vs_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order with a recorded log: the recorded cost of each live mode next to the cost of
+    replaying the same order under each policy.
+
+    Only orders that have valid recorded fills are sliced and replayed; every
+    per-order statistic depends on that order alone, so restricting the orders
+    first changes no value.
+    """
+    work, m = _market(spark, data_dir, "replay_vs_recorded")
+    recorded = _recorded_fills(spark, data_dir)
+    logged = read_table(spark, data_dir, "parent_orders").join(recorded.select("order_id").distinct(), "order_id", "left_semi")
+    slices = study.prepare_slices(logged, m.grid, work)
+    fills = study.replay(slices, read_table(spark, data_dir, "exec_policies"), work)
+    return costs.replay_vs_recorded(costs.execution_summary(recorded), costs.execution_summary(fills))

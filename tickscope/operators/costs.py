@@ -191,3 +191,32 @@ def passive_fill_calibration(fills: DataFrame, bucket_width: float = CALIBRATION
         "n_passive", "n_filled", rate.alias("fill_rate"), "mean_p_fill",
         (rate - F.col("mean_p_fill")).alias("calibration_gap"),
     )
+
+
+def replay_vs_recorded(recorded_summary: DataFrame, replay_summary: DataFrame) -> DataFrame:
+    """Each recorded execution mode of an order next to each replayed policy of the same order.
+
+    Both inputs are ``execution_summary`` tables. Only orders present in both
+    appear. ``slippage_gap`` = replay_slippage - recorded_slippage: positive
+    when the replayed policy would have paid more than the live execution did.
+    The join is per order and pairs at most a few modes with a few policies.
+    """
+    rec = recorded_summary.select(
+        "order_id", F.col("mode").alias("recorded_mode"),
+        F.col("filled_qty").alias("recorded_filled_qty"),
+        F.col("slippage_vs_mid").alias("recorded_slippage"),
+        F.col("cross_events").alias("recorded_cross_events"),
+    )
+    rep = replay_summary.select(
+        "order_id", F.col("mode").alias("replay_mode"),
+        F.col("filled_qty").alias("replay_filled_qty"),
+        F.col("slippage_vs_mid").alias("replay_slippage"),
+        F.col("cross_events").alias("replay_cross_events"),
+    )
+    j = rec.join(rep, "order_id")
+    return j.select(
+        "order_id", "recorded_mode", "replay_mode", "recorded_filled_qty", "replay_filled_qty",
+        "recorded_slippage", "replay_slippage",
+        (F.col("replay_slippage") - F.col("recorded_slippage")).alias("slippage_gap"),
+        "recorded_cross_events", "replay_cross_events",
+    )
