@@ -285,3 +285,14 @@ def test_spread_profile_by_hour(spark):
     assert nine["mean_book_imbalance"] == 0.0
     assert nine["volume"] == 3.0
     assert got[10]["median_spread"] == 5.0
+
+
+def test_log_regimes_from_own_urgency(spark):
+    # Made-up log rows: five urgencies 1..5 give u_low = 1.8 and u_high = 4.2; a NULL urgency is
+    # 'unknown' and does not move the thresholds; a second log with one repeated value is all 'high'.
+    rows = [(1, "live", i, float(u) if u is not None else None) for i, u in enumerate([1, 2, 3, 4, 5, None], start=1)]
+    rows += [(2, "live", i, 7.0) for i in range(1, 4)]
+    fills = spark.createDataFrame(rows, "order_id long, mode string, log_seq int, urgency double")
+    got = {(r["order_id"], r["log_seq"]): r["regime"] for r in costs.with_log_regimes(fills).collect()}
+    assert [got[(1, i)] for i in range(1, 7)] == ["low", "normal", "normal", "normal", "high", "unknown"]
+    assert {got[(2, i)] for i in range(1, 4)} == {"high"}

@@ -500,3 +500,10 @@ def replay_vs_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     slices = study.prepare_slices(logged, m.grid, work)
     fills = study.replay(slices, read_table(spark, data_dir, "exec_policies"), work)
     return costs.replay_vs_recorded(costs.execution_summary(recorded), costs.execution_summary(fills))
+
+
+def regime_slippage_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recorded log and urgency regime (from the log's own urgency quantiles, within the
+    order's horizon): steps, crosses, executed quantity and fill-weighted slippage."""
+    logs = costs.with_log_regimes(costs.first_horizon(_recorded_fills(spark, data_dir)))
+    return costs.cost_by_regime(logs).select("order_id", "mode", "regime", "n_steps", "n_cross", "exec_qty_sum", "slippage")

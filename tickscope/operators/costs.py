@@ -162,6 +162,30 @@ def cost_by_regime(fills_with_regime: DataFrame, keys: Sequence[str] = ("order_i
     )
 
 
+# Urgency quantiles that split a log's steps into low / normal / high regimes.
+LOG_REGIME_QUANTILES = (0.20, 0.80)
+
+
+def with_log_regimes(fills: DataFrame, q_low: float = LOG_REGIME_QUANTILES[0], q_high: float = LOG_REGIME_QUANTILES[1]) -> DataFrame:
+    """Fills with ``regime`` from their own log's urgency.
+
+    u_low and u_high are the exact q_low and q_high quantiles (linear
+    interpolation) of the log's non-NULL urgency. A step is 'high' at or above
+    u_high, else 'low' at or below u_low, else 'normal'; 'unknown' where its
+    urgency is NULL. One window per log, bounded by the log's length.
+    """
+    u = F.col("urgency")
+    q = F.percentile(u, F.array(F.lit(float(q_low)), F.lit(float(q_high)))).over(Window.partitionBy(*LOG_KEYS))
+    x = fills.withColumn("_uq", q)
+    regime = (
+        F.when(u.isNull(), F.lit("unknown"))
+        .when(u >= F.col("_uq")[1], F.lit("high"))
+        .when(u <= F.col("_uq")[0], F.lit("low"))
+        .otherwise(F.lit("normal"))
+    )
+    return x.withColumn("regime", regime).drop("_uq")
+
+
 # Width of the predicted passive-fill-probability buckets used for calibration.
 CALIBRATION_BUCKET = 0.1
 
