@@ -21,7 +21,7 @@ from tickscope.operators.factor import FACTOR_INPUTS, complete_rows, standardize
 from tickscope.operators.factor import factor_report as factor_report_op
 from tickscope.operators.factor import factor_stability as factor_stability_op
 from tickscope.operators.features import spread_profile as spread_profile_op
-from tickscope.operators.replay import with_slice_regime
+from tickscope.operators.replay import POLICY_COLUMNS, scaled_policies, with_slice_regime
 from tickscope.operators.stats import approx_group_quantiles, first_rows, group_quantiles
 from tickscope.plans import incremental, ingest, study
 from tickscope.plans.market import build_features as build_features_plan
@@ -507,3 +507,12 @@ def regime_slippage_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     order's horizon): steps, crosses, executed quantity and fill-weighted slippage."""
     logs = costs.with_log_regimes(costs.first_horizon(_recorded_fills(spark, data_dir)))
     return costs.cost_by_regime(logs).select("order_id", "mode", "regime", "n_steps", "n_cross", "exec_qty_sum", "slippage")
+
+
+def policy_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid order replayed under each policy with its tolerances scaled by 0.5, 1 and 2;
+    per policy and scale, orders, filled quantity, quantity-weighted slippage and event counts."""
+    work, slices = _slices(spark, data_dir, "policy_tolerance_sweep")
+    policies = scaled_policies(read_table(spark, data_dir, "exec_policies"))
+    fills = study.replay(slices, policies.select(*POLICY_COLUMNS), work)
+    return costs.policy_sweep_summary(costs.execution_summary(fills), policies)

@@ -14,7 +14,7 @@ v AS (
     AND order_id IN (SELECT order_id FROM parent_orders)
 ),
 g AS (
-  SELECT mode, CAST(floor(p_fill_passive / 0.1) AS INTEGER) AS bucket,
+  SELECT mode, CAST(floor(p_fill_passive / CAST(0.1 AS DOUBLE)) AS INTEGER) AS bucket,
     count(*) AS n_passive,
     count(*) FILTER (WHERE action = 'passive_fill') AS n_filled,
     avg(p_fill_passive) AS mean_p_fill
@@ -22,6 +22,6 @@ g AS (
   WHERE action IN ('passive_fill', 'passive_no_fill') AND p_fill_passive IS NOT NULL
   GROUP BY 1, 2
 )
-SELECT mode, bucket, bucket * 0.1 AS p_lo, (bucket + 1) * 0.1 AS p_hi, n_passive, n_filled,
+SELECT mode, bucket, bucket * CAST(0.1 AS DOUBLE) AS p_lo, (bucket + 1) * CAST(0.1 AS DOUBLE) AS p_hi, n_passive, n_filled,
   n_filled / n_passive AS fill_rate, mean_p_fill, n_filled / n_passive - mean_p_fill AS calibration_gap
 FROM g
