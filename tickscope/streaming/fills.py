@@ -4,7 +4,8 @@ Rows arrive out of log order and some are resent. Each (order_id, mode) log
 is a stateful group (``applyInPandasWithState``): the state keeps the log's
 distinct fills (bounded by the order's horizon plus a completion row), and
 every batch that touches a log re-derives its progress summary in log order.
-The summaries are upserted by (order_id, mode) into a table; a restart
+The summaries are upserted by (order_id, mode) into a table bucketed by
+order id, rewriting only the buckets a batch touched; a restart
 resumes from the checkpointed state without losing or doubling fills.
 """
 
@@ -92,19 +93,38 @@ def fill_progress(valid_fills: DataFrame) -> DataFrame:
     )
 
 
-def summary_sink(table_path: str):
+# The summary table is split into this many buckets of order_id, so a micro-batch
+# rewrites only the buckets holding a log it changed.
+SUMMARY_BUCKETS = 64
+
+
+def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
+    """``foreachBatch`` function upserting summaries by (order_id, mode) into
+    ``<table_path>/current``, partitioned by ``bucket`` = order_id mod ``buckets``.
+
+    Only touched buckets are read and rewritten; the new bucket contents are
+    staged under ``<table_path>/v=<batch_id>`` first because Spark cannot
+    overwrite a path it is reading. Replaying a batch rewrites the same buckets
+    with the same rows.
+    """
     keys = ["order_id", "mode"]
     cols = [c.strip().split(" ")[0] for c in SUMMARY_SCHEMA.split(",")]
+    bucket = F.pmod(F.col("order_id"), F.lit(int(buckets))).cast("int").alias("bucket")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*cols)
-        out = f"{table_path}/v={batch_id}"
-        if path_exists(spark, f"{table_path}/current/_SUCCESS"):
-            cur = spark.read.parquet(f"{table_path}/current")
+        rows = batch.select(*cols, bucket)
+        current = f"{table_path}/current"
+        # A dynamic partition overwrite leaves no _SUCCESS marker, so the folder
+        # itself shows that earlier batches wrote the table.
+        if path_exists(spark, current):
+            touched = rows.select("bucket").distinct()
+            cur = spark.read.schema(f"{SUMMARY_SCHEMA}, bucket int").parquet(current)
+            cur = cur.join(touched, "bucket", "left_semi").select(*cols, "bucket")
             rows = cur.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        write_dataset(rows, out)
-        write_dataset(spark.read.parquet(out), f"{table_path}/current")
+        staged = f"{table_path}/v={batch_id}"
+        write_dataset(rows, staged, ["bucket"])
+        write_dataset(spark.read.parquet(staged).select(*cols, "bucket"), current, ["bucket"], if_exists="partitions")
 
     return sink
 
