@@ -4,6 +4,11 @@ Rows arrive out of log order and some are resent. Each (order_id, mode) log
 is a stateful group (``applyInPandasWithState``): the state keeps the log's
 distinct fills (bounded by the order's horizon plus a completion row), and
 every batch that touches a log re-derives its progress summary in log order.
+By default no fill is dropped and a log's state lives for as long as the
+stream runs. Pass ``state_grace`` to bound the state: the stream then keeps an
+event-time watermark on the fill time, a log's state expires once the
+watermark passes its latest fill, and fills older than the watermark are
+dropped, so an expired log is never restarted by a late resend.
 The summaries are upserted by (order_id, mode) into a table bucketed by
 order id, rewriting only the buckets a batch touched; a restart
 resumes from the checkpointed state without losing or doubling fills.
@@ -13,6 +18,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -29,9 +35,9 @@ RESIDUAL_EPS = 1e-8
 SUMMARY_SCHEMA = "order_id long, mode string, n_fills long, final_cum_qty double, max_behind double, complete boolean"
 STATE_SCHEMA = (
     "fill_id array<long>, log_seq array<int>, step array<int>, final array<boolean>, "
-    "exec_qty array<double>, order_qty double, horizon int"
+    "exec_qty array<double>, order_qty double, horizon int, last_ts_ms long"
 )
-LOG_COLUMNS = ["order_id", "mode", "fill_id", "log_seq", "step", "action", "exec_qty", "order_qty", "horizon"]
+LOG_COLUMNS = ["order_id", "mode", "fill_id", "log_seq", "step", "action", "exec_qty", "order_qty", "horizon", "ts"]
 
 
 def valid_stream_fills(child_fills: DataFrame, current_orders: DataFrame) -> DataFrame:
@@ -63,12 +69,21 @@ def summarize_log(fill_id, log_seq, step, final, exec_qty, order_qty, horizon) -
     return len(q), final_cum, max_behind, complete
 
 
-def update_log(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a log's new fills into its state and emit its current summary."""
+def update_log(key, batches: Iterator[pd.DataFrame], state: GroupState, expire: bool = False) -> Iterator[pd.DataFrame]:
+    """Merge a log's new fills into its state and emit its current summary.
+
+    With ``expire`` (event-time timeout on), the state's timeout is the log's
+    latest fill time; an expired log's state is removed and nothing is emitted,
+    since its summary is already in the table.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
     logs = {}
     terms = (None, None)
+    last_ms = None
     if state.exists:
-        fid, ls, stp, fin, qty, oq, hz = state.get
+        fid, ls, stp, fin, qty, oq, hz, last_ms = state.get
         terms = (oq, hz)
         for i in range(len(fid)):
             logs[fid[i]] = (ls[i], stp[i], fin[i], qty[i])
@@ -76,9 +91,15 @@ def update_log(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
         for r in pdf.itertuples(index=False):
             logs[int(r.fill_id)] = (int(r.log_seq), int(r.step), r.action == "final_cross", float(r.exec_qty))
             terms = (None if pd.isna(r.order_qty) else float(r.order_qty), None if pd.isna(r.horizon) else int(r.horizon))
+            if not pd.isna(r.ts):
+                # Round up to whole milliseconds so the timeout never falls below the watermark.
+                ms = -(-pd.Timestamp(r.ts).value // 1_000_000)
+                last_ms = ms if last_ms is None else max(last_ms, ms)
     fids = sorted(logs)
     cols = list(zip(*[logs[f] for f in fids]))
-    state.update((fids, list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), terms[0], terms[1]))
+    state.update((fids, list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), terms[0], terms[1], last_ms))
+    if expire and last_ms is not None:
+        state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs() + 1))
     n, final_cum, max_behind, complete = summarize_log(fids, cols[0], cols[1], cols[2], cols[3], terms[0], terms[1])
     yield pd.DataFrame([{
         "order_id": int(key[0]), "mode": key[1], "n_fills": n, "final_cum_qty": final_cum,
@@ -86,10 +107,18 @@ def update_log(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     }])
 
 
-def fill_progress(valid_fills: DataFrame) -> DataFrame:
-    """Streaming summaries per (order_id, mode), re-emitted whenever a log changes."""
+def fill_progress(valid_fills: DataFrame, state_grace: str | None = None) -> DataFrame:
+    """Streaming summaries per (order_id, mode), re-emitted whenever a log changes.
+
+    ``state_grace`` (an interval such as ``"2 hours"``) turns on the event-time
+    watermark and the expiry of finished logs described above.
+    """
+    timeout, func = GroupStateTimeout.NoTimeout, update_log
+    if state_grace:
+        valid_fills = valid_fills.withWatermark("ts", state_grace)
+        timeout, func = GroupStateTimeout.EventTimeTimeout, partial(update_log, expire=True)
     return valid_fills.groupBy("order_id", "mode").applyInPandasWithState(
-        update_log, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        func, SUMMARY_SCHEMA, STATE_SCHEMA, "update", timeout
     )
 
 
@@ -110,6 +139,7 @@ def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
     keys = ["order_id", "mode"]
     cols = [c.strip().split(" ")[0] for c in SUMMARY_SCHEMA.split(",")]
     bucket = F.pmod(F.col("order_id"), F.lit(int(buckets))).cast("int").alias("bucket")
+    table_schema = f"{SUMMARY_SCHEMA}, bucket int"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -119,20 +149,24 @@ def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
         # itself shows that earlier batches wrote the table.
         if path_exists(spark, current):
             touched = rows.select("bucket").distinct()
-            cur = spark.read.schema(f"{SUMMARY_SCHEMA}, bucket int").parquet(current)
+            cur = spark.read.schema(table_schema).parquet(current)
             cur = cur.join(touched, "bucket", "left_semi").select(*cols, "bucket")
             rows = cur.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
         staged = f"{table_path}/v={batch_id}"
         write_dataset(rows, staged, ["bucket"])
-        write_dataset(spark.read.parquet(staged).select(*cols, "bucket"), current, ["bucket"], if_exists="partitions")
+        # A batch may emit nothing (only expiries, or only late fills): the schema
+        # keeps an empty staged folder readable, and overwriting with no rows
+        # replaces no bucket.
+        staged_rows = spark.read.schema(table_schema).parquet(staged)
+        write_dataset(staged_rows, current, ["bucket"], if_exists="partitions")
 
     return sink
 
 
 def start_fill_progress(child_fills: DataFrame, current_orders: DataFrame, table_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, state_grace: str | None = None) -> StreamingQuery:
     """Keep ``<table_path>/current`` equal to the fill progress summary of every fill seen so far."""
-    q = fill_progress(valid_stream_fills(child_fills, current_orders))
+    q = fill_progress(valid_stream_fills(child_fills, current_orders), state_grace)
     w = q.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(summary_sink(table_path))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
