@@ -131,10 +131,11 @@ def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
     """``foreachBatch`` function upserting summaries by (order_id, mode) into
     ``<table_path>/current``, partitioned by ``bucket`` = order_id mod ``buckets``.
 
-    Only touched buckets are read and rewritten; the new bucket contents are
-    staged under ``<table_path>/v=<batch_id>`` first because Spark cannot
-    overwrite a path it is reading. Replaying a batch rewrites the same buckets
-    with the same rows.
+    The batch's summaries are written once under ``<table_path>/staging/<batch_id>``,
+    so the stateful step behind the batch runs once. Only touched buckets are read
+    and rewritten; their new contents are staged beside it first because Spark
+    cannot overwrite a path it is reading. Replaying a batch rewrites the same
+    buckets with the same rows.
     """
     keys = ["order_id", "mode"]
     cols = [c.strip().split(" ")[0] for c in SUMMARY_SCHEMA.split(",")]
@@ -143,8 +144,13 @@ def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*cols, bucket)
         current = f"{table_path}/current"
+        staging = f"{table_path}/staging/{batch_id}"
+        write_dataset(batch.select(*cols, bucket), f"{staging}/changed")
+        # A batch may emit nothing (only expiries, or only late fills): reading with
+        # the schema keeps an empty folder readable, and overwriting with no rows
+        # replaces no bucket.
+        rows = spark.read.schema(table_schema).parquet(f"{staging}/changed")
         # A dynamic partition overwrite leaves no _SUCCESS marker, so the folder
         # itself shows that earlier batches wrote the table.
         if path_exists(spark, current):
@@ -152,13 +158,9 @@ def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
             cur = spark.read.schema(table_schema).parquet(current)
             cur = cur.join(touched, "bucket", "left_semi").select(*cols, "bucket")
             rows = cur.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        staged = f"{table_path}/v={batch_id}"
-        write_dataset(rows, staged, ["bucket"])
-        # A batch may emit nothing (only expiries, or only late fills): the schema
-        # keeps an empty staged folder readable, and overwriting with no rows
-        # replaces no bucket.
-        staged_rows = spark.read.schema(table_schema).parquet(staged)
-        write_dataset(staged_rows, current, ["bucket"], if_exists="partitions")
+        write_dataset(rows, f"{staging}/merged", ["bucket"])
+        merged = spark.read.schema(table_schema).parquet(f"{staging}/merged")
+        write_dataset(merged, current, ["bucket"], if_exists="partitions")
 
     return sink
 
