@@ -50,12 +50,24 @@ def streaming_trade_bars(trade_ticks: DataFrame, state_horizon: str | None = Non
 
 
 def _upsert_sink(table_path: str, columns: list[str]):
+    """``foreachBatch`` function merging each batch's changed bars into ``table_path``.
+
+    The changed bars are written once under ``<table_path>_staging/<batch_id>``, so
+    the streaming aggregate behind the batch runs once; a batch with no changed
+    bar leaves the table as it is.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns)
-        if not path_exists(batch.sparkSession, f"{table_path}/_SUCCESS"):
+        spark = batch.sparkSession
+        staging = f"{table_path}_staging/{batch_id}"
+        changed = batch.select(*columns)
+        write_dataset(changed, f"{staging}/changed")
+        rows = spark.read.schema(changed.schema).parquet(f"{staging}/changed")
+        if rows.isEmpty():
+            return
+        if not path_exists(spark, f"{table_path}/_SUCCESS"):
             write_dataset(rows, table_path, BAR_PARTITIONS)
         else:
-            upsert_bars(table_path, rows, columns, f"{table_path}_staging/{batch_id}")
+            upsert_bars(table_path, rows, columns, f"{staging}/merged")
 
     return sink
 
