@@ -56,6 +56,13 @@ def _refresh_bars(spark, raw_path: str, batch_rows: DataFrame, bar_table: str, b
     _upsert(bar_table, build(hit).select(*cols), cols, staging)
 
 
+def _rows_of_batch(spark, path: str, schema, batch_id: int) -> DataFrame:
+    """One micro-batch's rows of a raw tick table; empty when that feed has sent nothing yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") == batch_id)
+
+
 def feature_sink(work: str):
     """The ``foreachBatch`` function that keeps ``<work>/features`` current."""
     raw_q, raw_t = f"{work}/ticks/quotes", f"{work}/ticks/trades"
@@ -68,8 +75,8 @@ def feature_sink(work: str):
         t = with_series(b.where(F.col("feed") == "trades").select(*RAW_TRADES, "batch_id"))
         write_dataset(q, raw_q, [*SERIES, "batch_id"], if_exists="partitions")
         write_dataset(t, raw_t, [*SERIES, "batch_id"], if_exists="partitions")
-        got_q = spark.read.parquet(raw_q).where(F.col("batch_id") == batch_id)
-        got_t = spark.read.parquet(raw_t).where(F.col("batch_id") == batch_id)
+        got_q = _rows_of_batch(spark, raw_q, q.schema, batch_id)
+        got_t = _rows_of_batch(spark, raw_t, t.schema, batch_id)
         if not got_q.isEmpty():
             _refresh_bars(spark, raw_q, got_q, qbars, lambda d: quote_bars(d), BAR_KEYS + QUOTE_BAR_FIELDS, f"{work}/staging/q{batch_id}")
         if not got_t.isEmpty():
