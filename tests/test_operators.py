@@ -320,3 +320,19 @@ def test_summary_sink_keeps_untouched_logs_and_replays(spark, tmp_path):
         (3, "twap", 2, 4.0, 0.5, False),
         (5, "pov", 1, 1.0, 0.0, False),
     ]
+
+
+def test_fill_fraction_policies_scale_and_cap(spark):
+    from tickscope.operators.replay import fill_fraction_policies
+
+    pol = spark.createDataFrame(
+        [("base", 0.1, 0.2, 0.05, True, 0.4), ("eager", 0.3, 0.5, 0.1, False, 0.8)],
+        "mode string, tol_normal double, tol_low double, tol_high double, cross_on_high boolean, fill_fraction double",
+    )
+    got = {r["mode"]: r for r in fill_fraction_policies(pol).collect()}
+    assert sorted(got) == ["base~0.5", "base~1.0", "base~2.0", "eager~0.5", "eager~1.0", "eager~2.0"]
+    assert got["base~0.5"]["fill_fraction"] == pytest.approx(0.2)
+    assert got["base~2.0"]["fill_fraction"] == pytest.approx(0.8)
+    assert got["eager~2.0"]["fill_fraction"] == 1.0
+    assert (got["eager~0.5"]["policy"], got["eager~0.5"]["fill_scale"]) == ("eager", 0.5)
+    assert got["eager~2.0"]["tol_low"] == 0.5 and got["eager~2.0"]["cross_on_high"] is False

@@ -21,7 +21,7 @@ from tickscope.operators.factor import FACTOR_INPUTS, complete_rows, standardize
 from tickscope.operators.factor import factor_report as factor_report_op
 from tickscope.operators.factor import factor_stability as factor_stability_op
 from tickscope.operators.features import spread_profile as spread_profile_op
-from tickscope.operators.replay import POLICY_COLUMNS, scaled_policies, with_slice_regime
+from tickscope.operators.replay import POLICY_COLUMNS, fill_fraction_policies, scaled_policies, with_slice_regime
 from tickscope.operators.stats import approx_group_quantiles, first_rows, group_quantiles
 from tickscope.plans import incremental, ingest, study
 from tickscope.plans.market import build_features as build_features_plan
@@ -516,3 +516,14 @@ def policy_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = scaled_policies(read_table(spark, data_dir, "exec_policies"))
     fills = study.replay(slices, policies.select(*POLICY_COLUMNS), work)
     return costs.policy_sweep_summary(costs.execution_summary(fills), policies)
+
+
+def fill_fraction_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid order replayed under each policy with its passive fill fraction scaled
+    by 0.5, 1 and 2 (capped at 1); per policy and scale, orders, filled quantity,
+    quantity-weighted slippage and event counts, to see how much the costs depend on
+    the fill model."""
+    work, slices = _slices(spark, data_dir, "fill_fraction_sweep")
+    policies = fill_fraction_policies(read_table(spark, data_dir, "exec_policies"))
+    fills = study.replay(slices, policies.select(*POLICY_COLUMNS), work)
+    return costs.policy_sweep_summary(costs.execution_summary(fills), policies, "fill_scale")

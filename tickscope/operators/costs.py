@@ -246,19 +246,20 @@ def replay_vs_recorded(recorded_summary: DataFrame, replay_summary: DataFrame) -
     )
 
 
-def policy_sweep_summary(summary: DataFrame, policies: DataFrame) -> DataFrame:
-    """Per policy and tolerance scale, over every replayed order: orders, filled quantity,
+def policy_sweep_summary(summary: DataFrame, policies: DataFrame, scale: str = "tol_scale") -> DataFrame:
+    """Per policy and scale, over every replayed order: orders, filled quantity,
     quantity-weighted slippage against mid and event counts.
 
     ``summary`` is an ``execution_summary`` of the replay; ``policies`` maps each
-    replayed ``mode`` to its ``policy`` and ``tol_scale``. ``slippage`` =
-    sum(filled_qty * slippage_vs_mid) / sum(filled_qty) over orders that filled.
-    Groups are a handful of policies, so the aggregate combines map-side.
+    replayed ``mode`` to its ``policy`` and its ``scale`` column (``tol_scale`` or
+    ``fill_scale``). ``slippage`` = sum(filled_qty * slippage_vs_mid) / sum(filled_qty)
+    over orders that filled. Groups are a handful of policies, so the aggregate
+    combines map-side.
     """
-    j = summary.join(policies.select("mode", "policy", "tol_scale"), "mode")
+    j = summary.join(policies.select("mode", "policy", scale), "mode")
     filled = F.col("filled_qty")
     has = F.col("slippage_vs_mid").isNotNull()
-    return j.groupBy("policy", "tol_scale").agg(
+    return j.groupBy("policy", scale).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum(filled).alias("filled_qty"),
         ratio(F.sum(F.when(has, filled * F.col("slippage_vs_mid"))), F.sum(F.when(has, filled))).alias("slippage"),
