@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.sources.datasets import run_dir, stage
+from tickscope.sources.datasets import run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,9 +24,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps neither recompute it nor lose it with an executor."""
-    return stage(df, run_dir(df.sparkSession, name))
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sampled_ids(candidates: DataFrame, rows: int) -> DataFrame:
     """At most ``rows`` of the candidates, chosen by a hash of ``doc_id``, so that reruns choose the same ones."""
     return candidates.orderBy(F.xxhash64(F.col("doc_id"), F.lit(17)), "doc_id").limit(rows)
+
+
+def fitting(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df`` marked to be sent to every task if it has at most ``rows`` rows; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
