@@ -24,8 +24,9 @@ def shingle_hashes(words: Column, length: int) -> Column:
 
 def with_shingles(texts: DataFrame, length: int) -> DataFrame:
     """``texts`` with ``shingles`` in place of ``text``; case and punctuation make no difference."""
-    words = texts.withColumn("text", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
-    return words.withColumn("shingles", shingle_hashes(F.col("text"), length)).drop("text")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    # The words are handed over as a lambda's argument: the optimiser would otherwise split the text again for every shingle.
+    return texts.withColumn("shingles", F.transform(F.array(words), lambda w: shingle_hashes(w, length))[0]).drop("text")
 
 
 def item_signatures(items: DataFrame, threshold: float) -> DataFrame:
@@ -56,8 +57,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, le
     looked_up = with_shingles(texts, length).select("doc_id", F.explode("shingles").alias("shingle"))
     candidates = staged(looked_up.join(fitting(staged(item_signatures(items, threshold), "signatures")), "shingle").select("doc_id", "item_id").distinct(), "candidates")
     suspects = with_shingles(texts.join(fitting(candidates.select("doc_id").distinct()), "doc_id", "left_semi"), length)
-    pairs = suspects.join(fitting(candidates), "doc_id").join(fitting(items), "item_id")
-    shared = pairs.select("doc_id", "item_id", "n_shingles", F.explode(F.array_intersect(pairs["shingles"], items["shingles"])).alias("s"))
+    wanted = fitting(items.withColumnRenamed("shingles", "wanted"))
+    pairs = suspects.join(fitting(candidates), "doc_id").join(wanted, "item_id")
+    shared = pairs.select("doc_id", "item_id", "n_shingles", F.explode(F.array_intersect("shingles", "wanted")).alias("s"))
     return (
         shared.groupBy("doc_id", "item_id", "n_shingles")
         .agg(F.count_distinct("s").alias("n_shared"))

@@ -114,6 +114,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
     return np.frombuffer(learned[0].weights, np.float32) if learned else np.zeros((1 << settings.bits) + 1, np.float32)
 
 
+def text_scores(texts: pa.Array, weights: np.ndarray, hasher: WordHasher) -> np.ndarray:
+    """The chance of good quality of each text: a sparse dot product of its buckets with the weights."""
+    bits = (len(weights) - 1).bit_length() - 1
+    dot, total = np.zeros(len(texts)), np.zeros(len(texts))
+    for rows, starts, data in pieces(texts):
+        buckets, text = gram_buckets(*hasher(starts, data), bits)
+        dot[rows] += np.bincount(text, weights[buckets], len(rows))
+        total[rows] += np.bincount(text, minlength=len(rows))
+    logit = dot / np.sqrt(np.maximum(total, 1)) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Score every document: (doc_id, score), 0 to 1, higher where quality is likelier.
 
@@ -123,21 +135,27 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w, hasher = shared.value.astype(np.float64), WordHasher()
-        bits = (len(w) - 1).bit_length() - 1
+        hasher = WordHasher()
         for batch in batches:
-            dot, total = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            for rows, starts, data in pieces(batch.column("text")):
-                buckets, text = gram_buckets(*hasher(starts, data), bits)
-                dot[rows] += np.bincount(text, w[buckets], len(rows))
-                total[rows] += np.bincount(text, minlength=len(rows))
-            logit = dot / np.sqrt(np.maximum(total, 1)) + w[-1]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(logit, -500, 500))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text_scores(batch.column("text"), shared.value, hasher))], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return id_and_text(docs).mapInArrow(run, f"doc_id {kind}, score double")
 
 
+def keep_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score at least ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            texts = batch.column("text").fill_null("")
+            yield batch.filter(pa.array(text_scores(texts, shared.value, hasher) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """The quality score of every document, learned from the labels outside the held-out fifth."""
     docs = table(spark, data_dir, "documents")
