@@ -2,7 +2,7 @@
 
 A piece is a run of whole texts of up to ``PIECE`` bytes together. A longer text is cut
 after white space into several pieces that name the same row, so memory never depends on
-the longest text.
+the longest text, unless words must stay whole and one of them is longer than a piece.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import pyarrow as pa
 
 PIECE = 1 << 18
 WORD, MARK = 1, 2  # what a byte belongs to; 0 is white space
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _ODD = 0x9E3779B97F4A7C15
 
 
-def pieces(texts: pa.Array, size: int = PIECE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def pieces(texts: pa.Array, size: int = PIECE, whole_words: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (rows, starts, data): the rows that have bytes in ``data`` and where each begins in it."""
     texts = texts.cast(pa.large_binary())
     _, offsets, values = texts.buffers()
@@ -35,9 +36,12 @@ def pieces(texts: pa.Array, size: int = PIECE) -> Iterator[tuple[np.ndarray, np.
             while start < at[end]:
                 stop = min(start + size, int(at[end]))
                 if stop < at[end]:
-                    gaps = np.flatnonzero(data[start:stop] <= 32)
+                    gaps = np.flatnonzero(SPACE[data[start:stop]])
                     if len(gaps):
                         stop = start + int(gaps[-1]) + 1
+                    elif whole_words:
+                        while stop < at[end] and not SPACE[data[stop]]:
+                            stop += 1
                     else:  # one endless word: cut it between two characters
                         while stop > start + 1 and data[stop] & 0xC0 == 0x80:
                             stop -= 1
@@ -47,21 +51,31 @@ def pieces(texts: pa.Array, size: int = PIECE) -> Iterator[tuple[np.ndarray, np.
 
 
 class WordHasher:
-    """64-bit hashes of the words of a piece, A-Z folded to a-z; a run of punctuation is a word too."""
+    """64-bit hashes of the words of a piece, A-Z folded to a-z.
 
-    def __init__(self, size: int = PIECE):
+    A run of punctuation is a word of its own, or with ``joined`` part of the word it touches.
+    """
+
+    def __init__(self, joined: bool = False):
         seeds = np.random.default_rng(5)
         self.code = seeds.integers(1, 1 << 63, 256, np.uint64)
         self.code[65:91] = self.code[97:123]
         self.kind = np.full(256, MARK, np.uint8)
-        self.kind[:33] = 0
+        if joined:
+            self.kind[:] = WORD
+        self.kind[SPACE] = 0
         self.kind[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = WORD
-        odd = np.uint64(_ODD)
-        self.power = np.cumprod(np.full(size + 1, odd, np.uint64))
-        self.back = np.cumprod(np.full(size + 1, np.uint64(pow(_ODD, -1, 1 << 64)), np.uint64))
+        self._reach(PIECE + 1)
+
+    def _reach(self, size: int) -> None:
+        """Powers of an odd number and of its inverse, as many as the longest piece needs."""
+        self.power = np.cumprod(np.full(size, np.uint64(_ODD), np.uint64))
+        self.back = np.cumprod(np.full(size, np.uint64(pow(_ODD, -1, 1 << 64)), np.uint64))
 
     def __call__(self, starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each word, and the index in ``starts`` of the text it stands in."""
+        if len(data) >= len(self.power):
+            self._reach(len(data) + 1)
         kind = self.kind[data]
         edge = np.empty(len(data) + 1, bool)
         edge[0] = edge[-1] = True
