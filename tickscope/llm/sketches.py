@@ -24,14 +24,22 @@ def paragraph_digests(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(F.rtrim(p)))
 
 
-def successors(ids: DataFrame) -> DataFrame:
-    """(doc_id, next_id) for every distinct id, in ascending order; the first follows the last."""
-    parts = staged(ids.where("doc_id is not null").distinct().repartitionByRange("doc_id").select("doc_id", F.spark_partition_id().alias("part")), "ordered_ids")
-    firsts = parts.groupBy("part").agg(F.min("doc_id").alias("first"))
-    in_order = Window.orderBy("part")  # one row a partition
-    firsts = firsts.select("part", F.coalesce(F.lead("first").over(in_order), F.first("first").over(in_order)).alias("after"))
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return parts.select("*", inside.alias("inside")).join(fitting(firsts), "part").select("doc_id", F.coalesce("inside", "after").alias("next_id"))
+def with_next_text(texts: DataFrame) -> DataFrame:
+    """Add ``next_text``, that of the row after it by (doc_id, text); the first follows the last.
+
+    The rows are cut into ranges of ids, each going to one task. The first row of every range also
+    goes, as a copy, to the range before it, so the texts travel only once.
+    """
+    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = texts.select("doc_id").repartitionByRange(ranges, "doc_id").groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("id"))
+    known = F.lit(sorted(r.id for r in firsts.collect()) or [0])  # one id a range
+    own = F.size(F.filter(known, lambda first: first <= F.col("doc_id")))
+    before = F.when(own > 1, own - 1).otherwise(F.size(known))
+    place = lambda part, copy: F.struct(part.alias("part"), F.lit(copy).alias("copy"))
+    places = F.when(F.get(known, own - 1) == F.col("doc_id"), F.array(place(own, False), place(before, True))).otherwise(F.array(place(own, False)))
+    in_order = Window.partitionBy("part").orderBy("copy", "doc_id", "text")
+    placed = texts.select("doc_id", "text", F.explode(places).alias("p")).select("doc_id", "text", "p.part", "p.copy")
+    return placed.withColumn("next_text", F.lead("text").over(in_order)).where("not copy").drop("part", "copy")
 
 
 def _cells(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
@@ -128,12 +136,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     In the edited text the second half makes way for as much of the beginning of the next
     document, by ascending id; the first follows the last. ``near_edited`` and ``near_next`` tell how
     like the document's fingerprint is to that of the edited and of the next text. Null texts are
-    empty. Documents without an id have no place in the order and are left out; of several with
-    one id, each is compared, and the first text in order counts as the next one.
+    empty. Documents without an id have no place in the order and are left out; several with
+    one id follow each other by text.
     """
-    texts = id_and_text(docs)
-    following = texts.groupBy("doc_id").agg(F.min("text").alias("next_text")).withColumnRenamed("doc_id", "next_id")
-    pairs = texts.join(successors(docs.select("doc_id")), "doc_id").join(following, "next_id")
+    pairs = with_next_text(id_and_text(docs).where("doc_id is not null"))
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
