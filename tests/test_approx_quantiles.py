@@ -2,35 +2,25 @@
 
 import os
 
+import numpy as np
 import pytest
 
-from helpers import duck, spark_rows
+from helpers import spark_rows
 from tickscope import jobs
-from tickscope.sql import reference_sql
-
-BOUNDS_SQL = """
-WITH features AS ({features})
-SELECT symbol, session,
-  quantile_cont(vol_60s, 0.04) AS p05_lo, quantile_cont(vol_60s, 0.06) AS p05_hi,
-  quantile_cont(vol_60s, 0.94) AS p95_lo, quantile_cont(vol_60s, 0.96) AS p95_hi,
-  count(vol_60s) AS n_values
-FROM features GROUP BY symbol, session
-"""
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_percentiles_within_rank_bounds(spark, data_root, folder):
     sf_dir = os.path.join(data_root, folder)
-    features_sql = "\n".join(l for l in reference_sql("build_features").splitlines() if not l.startswith("--"))
-    bounds = duck(sf_dir, BOUNDS_SQL.format(features=features_sql))
-    got = spark_rows(jobs.approx_volume_percentiles(spark, sf_dir))
-    got["session"] = got["session"].astype(str)
-    bounds["session"] = bounds["session"].astype(str).str[:10]
-    m = got.merge(bounds, on=["symbol", "session"], suffixes=("", "_exact"), validate="one_to_one")
-    assert len(m) == len(got) == len(bounds)
-    assert (m["n_values"] == m["n_values_exact"]).all()
-    has = m["n_values"] > 0
-    eps = 1e-9
-    assert ((m.loc[has, "p05"] >= m.loc[has, "p05_lo"] - eps) & (m.loc[has, "p05"] <= m.loc[has, "p05_hi"] + eps)).all()
-    assert ((m.loc[has, "p95"] >= m.loc[has, "p95_lo"] - eps) & (m.loc[has, "p95"] <= m.loc[has, "p95_hi"] + eps)).all()
-    assert m.loc[~has, "p05"].isna().all()
+    volumes = spark_rows(jobs.build_features(spark, sf_dir).select("symbol", "session", "vol_60s")).groupby(["symbol", "session"])["vol_60s"]
+    got = spark_rows(jobs.approx_volume_percentiles(spark, sf_dir)).set_index(["symbol", "session"])
+    assert len(got) == volumes.ngroups
+    for series, values in volumes:
+        row, values = got.loc[series], values.dropna().to_numpy()
+        assert row.n_values == len(values)
+        if len(values):
+            for found, rank in ((row.p05, 0.05), (row.p95, 0.95)):
+                low, high = np.quantile(values, [rank - 0.01, rank + 0.01])
+                assert low - 1e-9 <= found <= high + 1e-9
+        else:
+            assert np.isnan(row.p05)

@@ -40,7 +40,7 @@ def test_grid_equals_reindex_and_ffill(spark, market):
         full["symbol"], full["session"] = sym, ses
         want.append(full.rename_axis("ts").reset_index())
     want = pd.concat(want)[["symbol", "session", "ts", *GRID_COLUMNS]]
-    got = _pdf(m.grid)
+    got = _pdf(aligned_grid(m.states))
     assert len(got) == len(want)
     key = ["symbol", "session", "ts"]
     merged = got.merge(want, on=key, suffixes=("", "_w"))
@@ -56,7 +56,7 @@ def test_windows_and_uncovered_match_brute_force(spark, market):
     orders = valid_orders(current_orders(read_table(spark, d, "parent_orders")))
     o = orders.toPandas()
     o["start_ts"] = pd.to_datetime(o["start_ts"], utc=True)
-    grid = _pdf(m.grid)
+    grid = _pdf(aligned_grid(m.states))
     by_series = {k: g.sort_values("ts").reset_index(drop=True) for k, g in grid.groupby(["symbol", "session"])}
     want_rows, want_uncovered = {}, {}
     for r in o.itertuples():
@@ -66,9 +66,9 @@ def test_windows_and_uncovered_match_brute_force(spark, market):
             want_uncovered[r.order_id] = len(avail)
         else:
             want_rows[r.order_id] = list(avail["ts"].iloc[: r.horizon])
-    got_unc = {x.order_id: x.n_available for x in uncovered_orders(orders, m.grid).collect()}
+    got_unc = {x.order_id: x.n_available for x in uncovered_orders(orders, m.states).collect()}
     assert got_unc == want_uncovered
-    w = _pdf(order_windows(orders, m.grid).select("order_id", "step", "ts"))
+    w = _pdf(order_windows(orders, m.states).select("order_id", "step", "ts"))
     got_rows = {k: list(g.sort_values("step")["ts"]) for k, g in w.groupby("order_id")}
     assert got_rows == want_rows
     assert all(list(g.sort_values("step")["step"]) == list(range(1, len(g) + 1)) for _, g in w.groupby("order_id"))

@@ -65,4 +65,4 @@ def test_python_only_in_factor_solve_and_replay(spark, data_root):
     )
     replay = plan(replay_orders(slices, policies))
     assert "FlatMapGroupsInPandas" in replay
-    assert ["order_id"] in exchanges(replay)
+    assert ["order_id", "mode"] in exchanges(replay)

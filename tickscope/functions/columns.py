@@ -15,8 +15,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Base name of a vendor tick file: <venue>_<feed>_<YYYY-MM-DD>_<symbol>.<shard>.csv[.gz]
-# The symbol is the token between the date and the shard number.
-FILE_SYMBOL_PATTERN = r"_\d{4}-\d{2}-\d{2}_([^/]+)\.\d+\.csv(\.gz)?$"
+# The symbol is the token between the date and the shard number, if there is one.
+FILE_SYMBOL_PATTERN = r"_\d{4}-\d{2}-\d{2}_([^/]+?)(?:\.\d+)?\.csv(\.gz)?$"
 
 
 def col_or(c: str | Column) -> Column:
@@ -76,8 +76,8 @@ def side_sign(side: str | Column = "side") -> Column:
 
 
 def normalized_side(side: str | Column = "side") -> Column:
-    """Side trimmed and upper-cased, for order validation."""
-    return F.upper(F.trim(col_or(side)))
+    """Side without surrounding white space of any kind, upper-cased, for order validation."""
+    return F.upper(F.regexp_replace(col_or(side), r"^\s+|\s+$", ""))
 
 
 def log_return(cur: Column, prev: Column) -> Column:

@@ -49,7 +49,7 @@ def _market(spark: SparkSession, data_dir: str, job: str) -> tuple[str, study.Ma
 
 def _slices(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
     work, m = _market(spark, data_dir, job)
-    return work, study.prepare_slices(read_table(spark, data_dir, "parent_orders"), m.grid, work)
+    return work, study.prepare_slices(read_table(spark, data_dir, "parent_orders"), m.states, work)
 
 
 def _replay(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame, DataFrame]:
@@ -291,14 +291,14 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the gap-free one-second grid of market state and urgency, carried forward."""
-    _, m = _market(spark, data_dir, "aligned_grid")
-    return m.grid
+    work, m = _market(spark, data_dir, "aligned_grid")
+    return stage(aligned_grid_op(m.states), f"{work}/grid", ["session"])
 
 
 def order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each covered valid order's grid rows, one per step."""
     _, m = _market(spark, data_dir, "order_windows")
-    w = order_ops.order_windows(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.grid)
+    w = order_ops.order_windows(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.states)
     return w.select(
         "order_id", F.col("step").cast("int").alias("step"), "symbol", "session", "ts",
         "mid", "spread", "rv_60s", "ofi_60s", "vol_60s", "book_imbalance", "urgency_pca1",
@@ -309,7 +309,7 @@ def order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders whose horizon runs past the aligned grid; written to a quarantine table."""
     work, m = _market(spark, data_dir, "uncovered_orders")
-    u = order_ops.uncovered_orders(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.grid)
+    u = order_ops.uncovered_orders(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.states)
     return stage(u.select("order_id", "symbol", "session", F.col("horizon").cast("int").alias("horizon"), "n_available"),
                  f"{work}/uncovered_orders")
 
@@ -406,7 +406,7 @@ def cost_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end study: features, factor, grid, slices, replay under each policy and summary.
+    """End-to-end study: features, factor, market states, slices, replay under each policy and summary.
 
     Every intermediate table is written under the run folder; the summary is
     also written as a headed CSV report. Returns the summary.
@@ -416,9 +416,7 @@ def evaluate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     m = study.prepare_market(q, t, work)
     stage(study.model_table(m.model), f"{work}/model_table")
     parents = read_table(spark, data_dir, "parent_orders")
-    uncovered = order_ops.uncovered_orders(study.study_orders(parents), m.grid)
-    write_dataset(uncovered, f"{work}/uncovered_orders")
-    slices = study.prepare_slices(parents, m.grid, work)
+    slices = study.prepare_slices(parents, m.states, work)
     fills = study.replay(slices, read_table(spark, data_dir, "exec_policies"), work)
     summary = stage(costs.execution_summary(fills), f"{work}/summary")
     write_report(summary, f"{work}/summary_csv")
@@ -497,7 +495,7 @@ def replay_vs_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     work, m = _market(spark, data_dir, "replay_vs_recorded")
     recorded = _recorded_fills(spark, data_dir)
     logged = read_table(spark, data_dir, "parent_orders").join(recorded.select("order_id").distinct(), "order_id", "left_semi")
-    slices = study.prepare_slices(logged, m.grid, work)
+    slices = study.prepare_slices(logged, m.states, work)
     fills = study.replay(slices, read_table(spark, data_dir, "exec_policies"), work)
     return costs.replay_vs_recorded(costs.execution_summary(recorded), costs.execution_summary(fills))
 

@@ -48,45 +48,23 @@ def gap_report(features: DataFrame) -> DataFrame:
     )
 
 
-def regular_grid(rows: DataFrame, bar_seconds: int = 1) -> DataFrame:
-    """``rows`` with an empty row inserted for each missing bar between each series' first and last ts."""
-    span = rows.groupBy(*KEYS).agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-    seconds = span.select(
-        *KEYS, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {int(bar_seconds)} SECONDS"))).alias("ts")
-    )
-    return seconds.join(rows, [*KEYS, "ts"], "left")
-
-
-def forward_fill(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Each column replaced by its latest non-NULL value at or before the row, within the series."""
-    w = Window.partitionBy(*KEYS).orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select(*KEYS, "ts", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
-
-
-def filled_grid(rows: DataFrame, cols: list[str], bar_seconds: int = 1, keep: str | None = None) -> DataFrame:
-    """Regular grid of ``rows`` with ``cols`` carried forward, built without a join.
+def market_states(features: DataFrame, factors: DataFrame) -> DataFrame:
+    """What is known of each series from one bar to the next, from the first scored bar on.
 
-    The sparse rows are forward-filled in one window (bounded by the bar count
-    of a series), and each row is then repeated over the empty bars up to the
-    next row. This equals ``forward_fill(regular_grid(rows), cols)`` but never
-    shuffles the dense rows. With ``keep``, only bars where that filled column
-    is non-NULL are produced (filtered before the rows are repeated).
+    One row a bar: every column holds its latest known value, from second ``ts`` to second
+    ``until``. Written out second by second these are the aligned grid, which has many times the rows.
     """
-    step = F.expr(f"INTERVAL {int(bar_seconds)} SECONDS")
     w = Window.partitionBy(*KEYS).orderBy("ts")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = rows.select(
+    known = attach_factor(features, factors).select(
         *KEYS, "ts",
-        *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in cols],
-        F.lead("ts").over(w).alias("_next"),
+        F.coalesce(F.lead("ts").over(w) - F.expr("INTERVAL 1 SECOND"), F.col("ts")).alias("until"),
+        *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in GRID_COLUMNS],
     )
-    if keep is not None:
-        filled = filled.where(F.col(keep).isNotNull())
-    last_bar = F.coalesce(F.col("_next") - step, F.col("ts"))
-    return filled.select(*KEYS, F.explode(F.sequence("ts", last_bar, step)).alias("ts"), *cols)
+    return known.where(F.col("urgency_pca1").isNotNull())
 
 
-def aligned_grid(features: DataFrame, factors: DataFrame) -> DataFrame:
-    """The aligned grid: regular seconds, forward-filled, from the first scored second on."""
-    g = filled_grid(attach_factor(features, factors), GRID_COLUMNS, keep="urgency_pca1")
-    return g.select(*KEYS, "ts", *GRID_COLUMNS)
+def aligned_grid(states: DataFrame) -> DataFrame:
+    """The gap-free grid: a row for every second that each state lasts. Nothing is shuffled."""
+    seconds = F.explode(F.sequence("ts", "until", F.expr("INTERVAL 1 SECOND")))
+    return states.select(*KEYS, seconds.alias("ts"), *GRID_COLUMNS)

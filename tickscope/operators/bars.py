@@ -76,10 +76,9 @@ def trade_bars(trade_ticks: DataFrame, bar_seconds: int = 1, keys: Sequence[str]
     sum(price * amount) over priced rows divided by the bar volume, NULL at
     zero volume.
 
-    The rows are hash-partitioned by (series, bar) once; de-duplication and
-    the bar aggregate then run in that partitioning without a second shuffle.
+    De-duplication spreads the rows by all their columns, and bars are summed
+    up before they move, so a busy symbol's hour never meets in one task.
     """
     keys = list(keys)
     t = with_series(trade_ticks).withColumn("ts", bar_start("timestamp", bar_seconds))
-    distinct = t.repartition(*keys, "ts").dropDuplicates()
-    return distinct.groupBy(*keys, "ts").agg(*trade_bar_aggregates())
+    return t.dropDuplicates().groupBy(*keys, "ts").agg(*trade_bar_aggregates())

@@ -66,7 +66,7 @@ def schedule_progress(fills: DataFrame) -> DataFrame:
     w = Window.partitionBy(*LOG_KEYS).orderBy(*_log_order(fills)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     step = F.least(F.col("step"), F.col("horizon")).cast("double")
     target = F.when(F.col("action") == "final_cross", F.col("order_qty")).otherwise(
-        step * (F.col("order_qty") / F.col("horizon").cast("double"))
+        step * ratio("order_qty", F.col("horizon").cast("double"))
     )
     return fills.withColumn("cum_qty", F.sum("exec_qty").over(w)).withColumn("target_qty", target).withColumn(
         "behind", F.col("target_qty") - F.col("cum_qty")

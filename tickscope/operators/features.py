@@ -83,7 +83,7 @@ def spread_profile(features: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> D
     hour of bars (3,600 at one-second bars).
     """
     keys = list(keys)
-    hour = F.hour("ts").alias("hour")
+    hour = F.expr("pmod(unix_seconds(ts) div 3600, 24)").cast("int").alias("hour")
     return features.groupBy(*keys, hour).agg(
         F.count(F.lit(1)).alias("n_bars"),
         F.percentile("spread", F.lit(0.5)).alias("median_spread"),

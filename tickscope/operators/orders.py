@@ -28,6 +28,9 @@ P_FILL_MIN, P_FILL_MAX = 0.05, 0.95
 P_FILL_SPAN = 0.9
 P_FILL_FALLBACK = 0.5
 
+# Orders and market states are matched by stretches of this length.
+STRETCH_SECONDS = 60
+
 
 def current_orders(parent_orders: DataFrame) -> DataFrame:
     """One row per order_id: the highest revision, then the latest ``updated_at``.
@@ -71,15 +74,10 @@ def valid_orders(current: DataFrame) -> DataFrame:
     return current.where(ok)
 
 
-def grid_bounds(grid: DataFrame) -> DataFrame:
-    """First and last grid second per series."""
-    return grid.groupBy("symbol", "session").agg(F.min("ts").alias("grid_first"), F.max("ts").alias("grid_last"))
-
-
-def order_coverage(orders: DataFrame, grid: DataFrame) -> DataFrame:
-    """Orders with ``window_start`` (first grid second at or after start_ts) and ``n_available``
-    (grid rows at or after start_ts; 0 when the series is absent)."""
-    b = grid_bounds(grid)
+def order_coverage(orders: DataFrame, states: DataFrame) -> DataFrame:
+    """Orders with ``window_start`` (first known second at or after start_ts) and ``n_available``
+    (seconds known from there on; 0 when the series is absent)."""
+    b = states.groupBy("symbol", "session").agg(F.min("ts").alias("grid_first"), F.max("until").alias("grid_last"))
     o = orders.join(b, ["symbol", "session"], "left")
     start_us = F.unix_micros("start_ts")
     ceil_us = start_us + F.pmod(-start_us, F.lit(MICROS_PER_SECOND))
@@ -93,22 +91,30 @@ def order_coverage(orders: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def uncovered_orders(orders: DataFrame, grid: DataFrame) -> DataFrame:
-    """Orders whose horizon runs past the grid: set aside instead of executed."""
-    c = order_coverage(orders, grid)
+def uncovered_orders(orders: DataFrame, states: DataFrame) -> DataFrame:
+    """Orders whose horizon runs past the known market: set aside instead of executed."""
+    c = order_coverage(orders, states)
     return c.where(F.col("n_available") < F.col("horizon")).select("order_id", "symbol", "session", "horizon", "n_available")
 
 
-def order_windows(orders: DataFrame, grid: DataFrame) -> DataFrame:
-    """One row per covered order and step (1..horizon) with the grid row of that step."""
-    c = order_coverage(orders, grid).where(F.col("n_available") >= F.col("horizon"))
-    steps = c.select(
-        "order_id", "symbol", "session", "order_qty", "horizon", "window_start",
-        F.explode(F.sequence(F.lit(1), F.col("horizon"))).alias("step"),
-    ).withColumn(
-        "ts", F.timestamp_micros(F.unix_micros("window_start") + (F.col("step") - 1).cast("long") * MICROS_PER_SECOND)
-    )
-    return steps.drop("window_start").join(grid, ["symbol", "session", "ts"])
+def order_windows(orders: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per covered order and step (1..horizon) with the market state of that second.
+
+    Orders meet the states of their series by stretches of time, and each match is written out only
+    for the seconds that the order and the state share, so the rows made are the steps themselves.
+    """
+    stretch = lambda first, last: F.explode(F.sequence(F.floor(F.unix_seconds(first) / STRETCH_SECONDS), F.floor(F.unix_seconds(last) / STRETCH_SECONDS)))
+    second = F.expr("INTERVAL 1 SECOND")
+    covered = order_coverage(orders, states).where(F.col("n_available") >= F.col("horizon"))
+    ends = F.timestamp_micros(F.unix_micros("window_start") + (F.col("horizon") - 1).cast("long") * MICROS_PER_SECOND)
+    work = covered.select("order_id", "symbol", "session", "order_qty", "horizon", "window_start", ends.alias("window_end"))
+    work = work.withColumn("stretch", stretch("window_start", "window_end"))
+    known = states.withColumnsRenamed({"ts": "state_from", "until": "state_until"}).withColumn("stretch", stretch("state_from", "state_until"))
+    from_, until = F.greatest("window_start", "state_from"), F.least("window_end", "state_until")
+    met = work.join(known, ["symbol", "session", "stretch"]).where((from_ <= until) & (F.floor(F.unix_seconds(from_) / STRETCH_SECONDS) == F.col("stretch")))
+    steps = met.withColumn("ts", F.explode(F.sequence(from_, until, second)))
+    step = (F.unix_seconds("ts") - F.unix_seconds("window_start") + 1).cast("int")
+    return steps.withColumn("step", step).drop("stretch", "state_from", "state_until", "window_start", "window_end")
 
 
 def _order_window():

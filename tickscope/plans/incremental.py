@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickscope.functions.columns import MICROS_PER_DAY, bar_start
 from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
 from tickscope.plans.market import build_features
-from tickscope.sources.datasets import write_dataset
+from tickscope.sources.datasets import is_committed, read_as, write_dataset
 from tickscope.sources.ticks import with_series
 
 BAR_KEYS = ["symbol", "session", "ts"]
@@ -40,19 +40,20 @@ def _ticks_of(ticks: DataFrame, bars: DataFrame) -> DataFrame:
 def upsert_bars(table_path: str, updates: DataFrame, columns: list[str], staging_path: str) -> None:
     """Replace the rows of ``updates`` (by symbol, session, ts) in the bar table at ``table_path``.
 
-    Only the (session, symbol) partitions that hold an updated bar are read
-    and rewritten. The new partition contents are staged first because Spark
-    cannot overwrite a path it is reading.
+    Only the (session, symbol) partitions that hold an updated bar are read and rewritten. Their
+    new contents are completed at ``staging_path`` first. A run that stops while it publishes them
+    leaves the table without some partitions; repeated with the same staging path, it publishes
+    the completed contents again instead of merging with the damaged table.
     """
-    spark = updates.sparkSession
-    current = spark.read.parquet(table_path).select(*columns)
-    parts = updates.select(*BAR_PARTITIONS).distinct()
-    in_parts = current.join(parts, BAR_PARTITIONS, "left_semi")
-    kept = in_parts.join(updates.select(*BAR_KEYS), BAR_KEYS, "left_anti")
-    merged = kept.unionByName(updates.select(*columns))
-    write_dataset(merged, staging_path, BAR_PARTITIONS)
-    staged = spark.read.parquet(staging_path).select(*columns)
-    write_dataset(staged, table_path, BAR_PARTITIONS, if_exists="partitions")
+    updates = updates.select(*columns)
+    if not is_committed(updates.sparkSession, staging_path):
+        first, last = updates.agg(F.min("session"), F.max("session")).first()
+        # A stated range of days keeps the scan to their folders.
+        current = read_as(updates, table_path).where(F.col("session").between(F.lit(first), F.lit(last)))
+        in_parts = current.join(updates.select(*BAR_PARTITIONS).distinct(), BAR_PARTITIONS, "left_semi")
+        merged = in_parts.join(updates.select(*BAR_KEYS), BAR_KEYS, "left_anti").unionByName(updates)
+        write_dataset(merged.repartition(*BAR_PARTITIONS), staging_path, BAR_PARTITIONS)
+    write_dataset(read_as(updates, staging_path).repartition(*BAR_PARTITIONS), table_path, BAR_PARTITIONS, if_exists="partitions")
 
 
 def merge_late_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame, cutoff_us: int, work: str) -> DataFrame:
@@ -71,7 +72,7 @@ def merge_late_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame, cutoff_us:
     t_updates = trade_bars(_ticks_of(trade_ticks, late_t)).select(*t_cols)
     upsert_bars(qpath, q_updates, q_cols, f"{work}/staging/quote_bars")
     upsert_bars(tpath, t_updates, t_cols, f"{work}/staging/trade_bars")
-    return quote_ticks.sparkSession.read.parquet(qpath).select(*q_cols)
+    return read_as(q_updates, qpath)
 
 
 def session_bounds_us(session_date) -> tuple[int, int]:
@@ -93,6 +94,4 @@ def rebuild_session(quote_ticks: DataFrame, trade_ticks: DataFrame, session_date
     in_session = (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
     feats = build_features(quote_ticks.where(in_session), trade_ticks.where(in_session))
     write_dataset(feats, features_path, ["session"], if_exists="partitions")
-    back = quote_ticks.sparkSession.read.parquet(features_path)
-    day = F.to_date(F.lit(str(session_date)))
-    return back.where(F.col("session") == day).select(*[back[f.name].cast(f.dataType).alias(f.name) for f in feats.schema.fields])
+    return read_as(feats, features_path).where(F.col("session") == F.to_date(F.lit(str(session_date))))

@@ -1,7 +1,7 @@
 """Ingest raw ticks into the normalised quotes and trades tables.
 
 The tables are written partitioned by session. Ingest refuses to overwrite a
-committed table; a folder left by a stopped run (no ``_SUCCESS`` marker) is
+committed table; a folder left by a stopped run is
 rewritten with dynamic partition overwrite, so a rerun leaves every session
 written exactly once.
 """

@@ -1,8 +1,8 @@
 """The execution study as staged Spark plans.
 
-    ticks ─► features ─► factor model ─► factors ─► aligned grid ─► order slices ─► fills ─► summaries
+    ticks ─► features ─► factor model ─► factors ─► market states ─► order slices ─► fills ─► summaries
 
-Tables with several readers (features, factors, grid, slices, fills) are
+Tables with several readers (features, factors, states, slices, fills) are
 written once to the run's folder in shared storage and scanned back, which
 cuts the lineage: later stages never recompute the tick aggregation, and a
 lost executor only costs the stage it was running.
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickscope.operators.align import aligned_grid
+from tickscope.operators.align import market_states
 from tickscope.operators.bars import DEFAULT_KEYS
 from tickscope.operators.factor import (
     FACTOR_INPUTS,
@@ -25,10 +25,10 @@ from tickscope.operators.factor import (
     model_long,
     score_factor,
 )
-from tickscope.operators.orders import current_orders, order_slices, order_windows, valid_orders
+from tickscope.operators.orders import current_orders, order_slices, order_windows, uncovered_orders, valid_orders
 from tickscope.operators.replay import replay_orders
 from tickscope.plans.market import build_features
-from tickscope.sources.datasets import stage
+from tickscope.sources.datasets import stage, write_dataset
 
 FACTOR_COLUMNS = ["symbol", "session", "ts", "mid", *FACTOR_INPUTS, "urgency_pca1"]
 
@@ -67,16 +67,16 @@ class Market:
     features: DataFrame
     model: DataFrame
     factors: DataFrame
-    grid: DataFrame
+    states: DataFrame
 
 
 def prepare_market(quote_ticks: DataFrame, trade_ticks: DataFrame, work: str) -> Market:
-    """Features, factor model, factors and aligned grid, each written under ``work``."""
+    """Features, factor model, factors and market states, each written under ``work``."""
     feats = stage(build_features(quote_ticks, trade_ticks, 1), f"{work}/features", ["session"])
     wide = fit_model(feats, work)
     factors = score(feats, wide, work)
-    grid = stage(aligned_grid(feats, factors), f"{work}/grid", ["session"])
-    return Market(feats, wide, factors, grid)
+    states = stage(market_states(feats, factors), f"{work}/states", ["session"])
+    return Market(feats, wide, factors, states)
 
 
 def study_orders(parent_orders: DataFrame) -> DataFrame:
@@ -84,9 +84,11 @@ def study_orders(parent_orders: DataFrame) -> DataFrame:
     return valid_orders(current_orders(parent_orders))
 
 
-def prepare_slices(parent_orders: DataFrame, grid: DataFrame, work: str, seed: int = 0) -> DataFrame:
-    """Order slices of every covered valid order, written under ``work``."""
-    windows = order_windows(study_orders(parent_orders), grid)
+def prepare_slices(parent_orders: DataFrame, states: DataFrame, work: str, seed: int = 0) -> DataFrame:
+    """Order slices of every covered valid order, written under ``work`` beside the uncovered orders."""
+    orders = study_orders(parent_orders)
+    write_dataset(uncovered_orders(orders, states), f"{work}/uncovered_orders")
+    windows = order_windows(orders, states)
     return stage(order_slices(windows, seed), f"{work}/slices")
 
 

@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+COMPLETE = "_COMPLETE"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
@@ -37,6 +40,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickscope/{job}/{uuid.uuid4().hex}"
 
 
+def batch_dir(spark: SparkSession, path: str, batch_id: int) -> str:
+    """A folder under ``path`` for one micro-batch of the running stream, the same again when the batch is repeated.
+
+    A new stream on the same table starts counting its batches anew, so the stream's own id is part of it.
+    """
+    return f"{path}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}/{batch_id}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,8 +60,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a previous job finished writing ``path`` (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True when ``write_dataset`` once finished writing ``path``: its marker is the last file written.
+
+    Spark's own marker will not do, because replacing single partitions leaves none.
+    """
+    return path_exists(spark, f"{path.rstrip('/')}/{COMPLETE}")
 
 
 def write_dataset(
@@ -67,7 +81,7 @@ def write_dataset(
       * ``"replace"`` overwrites the whole dataset;
       * ``"partitions"`` replaces only the partitions present in ``df`` (dynamic overwrite);
       * ``"fail"`` raises when a committed dataset is already there. A folder left by a
-        stopped run (no ``_SUCCESS``) is rewritten partition by partition, so a rerun leaves
+        stopped run is rewritten partition by partition, so a rerun leaves
         every partition written exactly once.
     """
     spark = df.sparkSession
@@ -75,13 +89,12 @@ def write_dataset(
         raise ValueError(f"if_exists must be replace, partitions or fail, not {if_exists!r}")
     if if_exists == "fail" and is_committed(spark, path):
         raise FileExistsError(f"dataset already exists: {path}")
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if if_exists in {"partitions", "fail"}:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    # Spark sorts by the partition columns before it writes; only a sort that begins with them is kept.
+    out = df.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static" if if_exists == "replace" else "dynamic")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    fs, marker = _fs_path(spark, f"{path.rstrip('/')}/{COMPLETE}")
+    fs.create(marker, True).close()
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -91,9 +104,12 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 def stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Materialise ``df`` at ``path`` and return a scan of it (cuts the lineage)."""
     write_dataset(df, path, partition_by)
-    back = df.sparkSession.read.parquet(path)
-    # Partition columns come back last and with inferred types: restore the schema.
-    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return read_as(df, path)
+
+
+def read_as(df: DataFrame, path: str) -> DataFrame:
+    """A scan of ``path`` with the columns and types of ``df``; types of partition columns are not guessed."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_report(df: DataFrame, path: str) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickscope.functions.columns import bar_start, latest_non_null, midpoint, spread
 from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, trade_bar_aggregates
 from tickscope.plans.incremental import BAR_KEYS, BAR_PARTITIONS, upsert_bars
-from tickscope.sources.datasets import path_exists, write_dataset
+from tickscope.sources.datasets import batch_dir, is_committed, write_dataset
 from tickscope.sources.ticks import with_series
 
 
@@ -52,19 +52,19 @@ def streaming_trade_bars(trade_ticks: DataFrame, state_horizon: str | None = Non
 def _upsert_sink(table_path: str, columns: list[str]):
     """``foreachBatch`` function merging each batch's changed bars into ``table_path``.
 
-    The changed bars are written once under ``<table_path>_staging/<batch_id>``, so
+    The changed bars are written once under ``<table_path>_staging``, so
     the streaming aggregate behind the batch runs once; a batch with no changed
     bar leaves the table as it is.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{table_path}_staging/{batch_id}"
+        staging = batch_dir(spark, f"{table_path}_staging", batch_id)
         changed = batch.select(*columns)
         write_dataset(changed, f"{staging}/changed")
         rows = spark.read.schema(changed.schema).parquet(f"{staging}/changed")
         if rows.isEmpty():
             return
-        if not path_exists(spark, f"{table_path}/_SUCCESS"):
+        if not is_committed(spark, table_path):
             write_dataset(rows, table_path, BAR_PARTITIONS)
         else:
             upsert_bars(table_path, rows, columns, f"{staging}/merged")

@@ -26,7 +26,7 @@ from tickscope.functions.columns import bar_start
 from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
 from tickscope.operators.features import features
 from tickscope.plans.incremental import BAR_KEYS, BAR_PARTITIONS, upsert_bars
-from tickscope.sources.datasets import path_exists, write_dataset
+from tickscope.sources.datasets import batch_dir, is_committed, path_exists, write_dataset
 from tickscope.sources.ticks import QUOTE_COLUMNS, TRADE_COLUMNS, with_series
 
 RAW_QUOTES = ["source_file", *QUOTE_COLUMNS]
@@ -41,8 +41,14 @@ def tagged_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame) -> DataFrame:
     return q.unionByName(t, allowMissingColumns=True)
 
 
+# Given explicitly, since a symbol such as 0700 in a folder name would otherwise be read as a number.
+_KEYS = "symbol string, session date, ts timestamp, "
+QUOTE_BARS = _KEYS + ", ".join(f"{c} double" for c in QUOTE_BAR_FIELDS)
+TRADE_BARS = _KEYS + ", ".join(f"{c} {'long' if c == 'n_trades' else 'double'}" for c in TRADE_BAR_FIELDS)
+
+
 def _upsert(table: str, rows: DataFrame, cols: list[str], staging: str) -> None:
-    if path_exists(rows.sparkSession, f"{table}/_SUCCESS"):
+    if is_committed(rows.sparkSession, table):
         upsert_bars(table, rows, cols, staging)
     else:
         write_dataset(rows, table, BAR_PARTITIONS)
@@ -50,7 +56,7 @@ def _upsert(table: str, rows: DataFrame, cols: list[str], staging: str) -> None:
 
 def _refresh_bars(spark, raw_path: str, batch_rows: DataFrame, bar_table: str, build, cols: list[str], staging: str) -> None:
     touched = with_series(batch_rows).select("symbol", "session", bar_start("timestamp", 1).alias("ts")).distinct()
-    stored = spark.read.parquet(raw_path)
+    stored = spark.read.schema(batch_rows.schema).parquet(raw_path)
     keyed = stored.withColumn("_ts", bar_start("timestamp", 1))
     hit = keyed.join(touched.withColumnRenamed("ts", "_ts"), ["symbol", "session", "_ts"], "left_semi").drop("_ts", "batch_id")
     _upsert(bar_table, build(hit).select(*cols), cols, staging)
@@ -70,6 +76,7 @@ def feature_sink(work: str):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        staging = batch_dir(spark, f"{work}/staging", batch_id)
         b = batch.withColumn("batch_id", F.lit(int(batch_id)))
         q = with_series(b.where(F.col("feed") == "quotes").select(*RAW_QUOTES, "batch_id"))
         t = with_series(b.where(F.col("feed") == "trades").select(*RAW_TRADES, "batch_id"))
@@ -78,15 +85,15 @@ def feature_sink(work: str):
         got_q = _rows_of_batch(spark, raw_q, q.schema, batch_id)
         got_t = _rows_of_batch(spark, raw_t, t.schema, batch_id)
         if not got_q.isEmpty():
-            _refresh_bars(spark, raw_q, got_q, qbars, lambda d: quote_bars(d), BAR_KEYS + QUOTE_BAR_FIELDS, f"{work}/staging/q{batch_id}")
+            _refresh_bars(spark, raw_q, got_q, qbars, lambda d: quote_bars(d), BAR_KEYS + QUOTE_BAR_FIELDS, f"{staging}/quotes")
         if not got_t.isEmpty():
-            _refresh_bars(spark, raw_t, got_t, tbars, lambda d: trade_bars(d), BAR_KEYS + TRADE_BAR_FIELDS, f"{work}/staging/t{batch_id}")
-        if not path_exists(spark, f"{qbars}/_SUCCESS"):
+            _refresh_bars(spark, raw_t, got_t, tbars, lambda d: trade_bars(d), BAR_KEYS + TRADE_BAR_FIELDS, f"{staging}/trades")
+        if not is_committed(spark, qbars):
             return
         series = got_q.select(*SERIES).unionByName(got_t.select(*SERIES)).distinct()
-        qb = spark.read.parquet(qbars).join(series, SERIES, "left_semi")
-        if path_exists(spark, f"{tbars}/_SUCCESS"):
-            tb = spark.read.parquet(tbars).join(series, SERIES, "left_semi")
+        qb = spark.read.schema(QUOTE_BARS).parquet(qbars).join(series, SERIES, "left_semi")
+        if is_committed(spark, tbars):
+            tb = spark.read.schema(TRADE_BARS).parquet(tbars).join(series, SERIES, "left_semi")
         else:
             tb = qb.limit(0).select(*BAR_KEYS, *[F.lit(None).cast("long" if c == "n_trades" else "double").alias(c) for c in TRADE_BAR_FIELDS])
         write_dataset(features(qb, tb), feats, BAR_PARTITIONS, if_exists="partitions")

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickscope.operators.fills import FILL_ACTIONS
-from tickscope.sources.datasets import path_exists, write_dataset
+from tickscope.sources.datasets import batch_dir, is_committed, path_exists, write_dataset
 
 RESIDUAL_EPS = 1e-8
 SUMMARY_SCHEMA = "order_id long, mode string, n_fills long, final_cum_qty double, max_behind double, complete boolean"
@@ -131,7 +131,7 @@ def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
     """``foreachBatch`` function upserting summaries by (order_id, mode) into
     ``<table_path>/current``, partitioned by ``bucket`` = order_id mod ``buckets``.
 
-    The batch's summaries are written once under ``<table_path>/staging/<batch_id>``,
+    The batch's summaries are written once under ``<table_path>/staging``,
     so the stateful step behind the batch runs once. Only touched buckets are read
     and rewritten; their new contents are staged beside it first because Spark
     cannot overwrite a path it is reading. Replaying a batch rewrites the same
@@ -145,7 +145,11 @@ def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = f"{table_path}/current"
-        staging = f"{table_path}/staging/{batch_id}"
+        staging = batch_dir(spark, f"{table_path}/staging", batch_id)
+        if is_committed(spark, f"{staging}/merged"):
+            # The batch was merged before and stopped while it was published: publish the same rows again.
+            write_dataset(spark.read.schema(table_schema).parquet(f"{staging}/merged"), current, ["bucket"], if_exists="partitions")
+            return
         write_dataset(batch.select(*cols, bucket), f"{staging}/changed")
         # A batch may emit nothing (only expiries, or only late fills): reading with
         # the schema keeps an empty folder readable, and overwriting with no rows
