@@ -1,14 +1,13 @@
 """Tick sources: vendor CSV files and tables already loaded row for row.
 
 Raw ticks arrive as one CSV per venue, feed, day and symbol. Columns are bound
-by *name*, never by position: a schema handed to Spark's CSV reader binds by
-position and would silently swap reordered columns. Files delivered without a
+by *name*, never by position, through the header of each file. Files delivered without a
 ``symbol`` column take the symbol from the file name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +38,8 @@ TRADE_COLUMNS = {
 FEED_COLUMNS = {"quotes": QUOTE_COLUMNS, "trades": TRADE_COLUMNS}
 # Columns a file may lack: the symbol then comes from the file name.
 OPTIONAL_COLUMNS = {"symbol"}
+# The widest file that is read; columns beyond are passed over.
+MOST_COLUMNS = 40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,31 +47,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_tick_csv(spark: SparkSession, paths: str | Sequence[str], feed: str) -> DataFrame:
-    """Read headed (optionally gzip) vendor CSV files of one feed, binding columns by name.
+def read_tick_csv(spark: SparkSession, archive: str, feed: str) -> DataFrame:
+    """All vendor CSV files of one feed below the folder ``archive``, each bound by its own header.
 
-    Every column is read as a string and cast by name. A file whose header lacks
-    a required column fails the job instead of shifting values; extra columns
-    pass through as strings. ``source_file`` records the file each row came from.
+    The order of the columns may differ from file to file, and columns that the feed does not have
+    are passed over. ``source_file`` is the file's path within the archive. An empty field is NULL.
+    The job fails at a file whose header lacks a column other than ``symbol``.
     """
     if feed not in FEED_COLUMNS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(FEED_COLUMNS)}")
     wanted = FEED_COLUMNS[feed]
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(paths if isinstance(paths, str) else list(paths))
-        .withColumn("source_file", F.input_file_name())
+    fields = [f"_c{i}" for i in range(MOST_COLUMNS)]
+    lines = (
+        spark.read.schema(", ".join(f"{c} string" for c in fields))
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", f"*_{feed}_*.csv*")
+        .csv(archive)
+        .select(F.input_file_name().alias("file"), F.array(*fields).alias("fields"))
+    )
+    is_header = F.array_contains("fields", "local_timestamp")
+    headers = lines.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))  # one row a file
+    place = lambda name: F.array_position("header", name)
+    lacking = F.filter(F.array(*map(F.lit, set(wanted) - OPTIONAL_COLUMNS)), lambda name: ~F.coalesce(F.array_contains("header", name), F.lit(False)))
+    stop = F.raise_error(F.concat(F.lit("columns missing in "), "file", F.lit(": "), F.array_join(lacking, ", "))).cast("string")
+    # Each file is named below the archive; its scheme and the folders above are the reader's business.
+    name = F.regexp_extract("file", rf"/{re.escape(archive.rstrip('/').rpartition('/')[2])}/(.*)$", 1)
+    bound = lines.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file", "left")
+    value = lambda c: F.when(F.coalesce(place(c), F.lit(0)) > 0, F.get("fields", (place(c) - 1).cast("int")))
+    return bound.select(
+        F.when(F.size(lacking) > 0, stop).otherwise(name).alias("source_file"), *[value(c).cast(kind).alias(c) for c, kind in wanted.items()]
     )
-    missing = [c for c in wanted if c not in raw.columns and c not in OPTIONAL_COLUMNS]
-    if missing:
-        raise ValueError(f"{feed} files lack required columns {missing}")
-    cols = [F.col("source_file")]
-    for name, dtype in wanted.items():
-        cols.append(F.col(name).cast(dtype).alias(name) if name in raw.columns else F.lit(None).cast(dtype).alias(name))
-    extra = [F.col(c) for c in raw.columns if c not in wanted and c != "source_file"]
-    return raw.select(*cols, *extra)
 
 
 def with_series(ticks: DataFrame) -> DataFrame:
