@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.operators import costs, fills as fill_ops, orders as order_ops, quality
+from tickscope.operators import benchmarks, costs, fills as fill_ops, live_quotes, orders as order_ops, quality
 from tickscope.operators.align import aligned_grid as aligned_grid_op
 from tickscope.operators.align import gap_report as gap_report_op
 from tickscope.operators.bars import quote_bars as quote_bars_op
@@ -525,3 +525,36 @@ def fill_fraction_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = fill_fraction_policies(read_table(spark, data_dir, "exec_policies"))
     fills = study.replay(slices, policies.select(*POLICY_COLUMNS), work)
     return costs.policy_sweep_summary(costs.execution_summary(fills), policies, "fill_scale")
+
+
+# ---------------------------------------------------------------- market benchmarks
+
+
+def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded execution against the quote live at that moment: slippage, latency, drift."""
+    reports, fills = read_table(spark, data_dir, "execution_reports"), read_table(spark, data_dir, "child_fills")
+    return live_quotes.execution_quality(reports, fills, read_table(spark, data_dir, "quote_ticks"))
+
+
+def trade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and horizon: what trades pay beyond the mid, and how much of it lasts."""
+    q, t = _ticks(spark, data_dir)
+    return live_quotes.trade_impact(t, q)
+
+
+def benchmark_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recorded order and mode: cost against arrival price and market VWAP, share of volume."""
+    orders = order_ops.current_orders(read_table(spark, data_dir, "parent_orders"))
+    return benchmarks.benchmark_costs(costs.execution_summary(_recorded_fills(spark, data_dir)), orders, *_ticks(spark, data_dir))
+
+
+def vwap_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid order and step: the quantity due when following the usual volume of the day."""
+    bars = trade_bars_op(read_table(spark, data_dir, "trade_ticks"), 1)
+    return benchmarks.vwap_schedule(study.study_orders(read_table(spark, data_dir, "parent_orders")), bars)
+
+
+def multi_day_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session and over all: is the urgency-aware policy cheaper than the plain schedule?"""
+    _, _, fills = _replay(spark, data_dir, "multi_day_evaluation")
+    return benchmarks.multi_day_evaluation(costs.execution_summary(fills), study.study_orders(read_table(spark, data_dir, "parent_orders")))
