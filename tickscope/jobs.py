@@ -23,7 +23,7 @@ from tickscope.operators.factor import factor_stability as factor_stability_op
 from tickscope.operators.features import spread_profile as spread_profile_op
 from tickscope.operators.replay import POLICY_COLUMNS, fill_fraction_policies, scaled_policies, with_slice_regime
 from tickscope.operators.stats import approx_group_quantiles, first_rows, group_quantiles
-from tickscope.plans import incremental, ingest, study
+from tickscope.plans import incremental, ingest, market_tables, study
 from tickscope.plans.market import build_features as build_features_plan
 from tickscope.sources.datasets import run_dir, stage, write_dataset, write_report
 from tickscope.sources.ticks import read_table
@@ -219,6 +219,14 @@ def rebuild_session(spark: SparkSession, data_dir: str, session_date=None) -> Da
     return incremental.rebuild_session(q, t, session_date, path)
 
 
+def update_market_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add every session's ticks to the lasting market tables below ``target``; returns the scored features."""
+    rows = market_tables.update_all(*_ticks(spark, data_dir), target or run_dir(spark, "market_tables"))
+    return rows.select(
+        *KEYS, "ts", "mid", "best_bid", "best_ask", "best_bid_sz", "best_ask_sz", *FACTOR_INPUTS, "urgency_pca1"
+    )
+
+
 # ---------------------------------------------------------------- factor
 
 
