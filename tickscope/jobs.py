@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.operators import benchmarks, costs, fills as fill_ops, live_quotes, orders as order_ops, quality
+from tickscope.operators import benchmarks, costs, fills as fill_ops, live_quotes, orders as order_ops, passive_fills, quality
 from tickscope.operators.align import aligned_grid as aligned_grid_op
 from tickscope.operators.align import gap_report as gap_report_op
 from tickscope.operators.bars import quote_bars as quote_bars_op
@@ -562,6 +562,23 @@ def vwap_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.vwap_schedule(study.study_orders(read_table(spark, data_dir, "parent_orders")), bars)
 
 
+def queue_fills(spark: SparkSession, data_dir: str, wait_seconds: int = 60) -> DataFrame:
+    """Per order step: how much of a slice resting at the bid the trades that followed would have filled."""
+    _, m = _market(spark, data_dir, "queue_fills")
+    windows = order_ops.order_windows(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.states)
+    return passive_fills.queue_fills(windows, read_table(spark, data_dir, "trade_ticks"), wait_seconds)
+
+
+def fit_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn passive fill probabilities from recorded logs, store the model, and predict the held-out fifth."""
+    decisions = passive_fills.passive_decisions(_recorded_fills(spark, data_dir))
+    held_out = F.col("fill_id") % 5 == 0
+    model = passive_fills.fit_fill_model(decisions.where(~held_out))
+    if model:
+        model.write().save(f"{run_dir(spark, 'fit_fill_model')}/model")
+    return passive_fills.predict_fills(decisions.where(held_out), model)
+
+
 def multi_day_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session and over all: is the urgency-aware policy cheaper than the plain schedule?"""
     _, _, fills = _replay(spark, data_dir, "multi_day_evaluation")
