@@ -50,8 +50,10 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame
     more, incomplete repetition, which begins at word ``part_start``) and ``taken``, all words
     together. Every document of a source is taken equally often, so the source meets its target
     to within one word a document; which way that word falls and where the part begins follow
-    from ``seed`` and ``doc_id``. Null is a source like any other, a source without a target gives nothing, a null or empty text gives no
-    words, and repeated rows are taken alike. A column named ``mix`` is replaced.
+    from ``seed`` and ``doc_id``.
+
+    Null is a source like any other, a source without a target gives nothing, a null or empty text
+    gives no words, and repeated rows are taken alike. A column named ``mix`` is replaced.
     """
     per_source = fitting(targets.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), word_count(F.col("text")).alias("size"))
