@@ -1,0 +1,21 @@
+"""With a state horizon, the trade bar stream forgets bars and seen trades alike."""
+
+import datetime as dt
+
+from test_operators import T0, TFILE, TRADE_SCHEMA
+from tickscope.streaming.bars import start_trade_bars
+
+
+def test_state_stays_bounded(spark, tmp_path):
+    hour = 3_600_000_000
+    for i in range(4):
+        rows = [(TFILE, "v", "S", T0 + i * hour + k * 1_000_000, 0, f"{i}-{k}", "buy", 10.0, 1.0) for k in range(5)]
+        spark.createDataFrame(rows + rows[:1], TRADE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "drops" / f"d={i}"))
+    stream = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(str(tmp_path / "drops"))
+    query = start_trade_bars(stream, str(tmp_path / "bars"), str(tmp_path / "checkpoint"), state_horizon="10 minutes")
+    query.awaitTermination()
+    bars = spark.read.parquet(str(tmp_path / "bars"))
+    assert (bars.count(), {r.n_trades for r in bars.collect()}) == (20, {1})
+    kept = [op["numRowsTotal"] for op in query.recentProgress[-1]["stateOperators"]]
+    assert len(kept) == 2 and max(kept) <= 10
+    assert bars.agg({"ts": "max"}).first()[0].replace(tzinfo=None) == dt.datetime(2019, 11, 1, 3, 0, 4)

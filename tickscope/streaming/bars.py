@@ -46,7 +46,8 @@ def streaming_trade_bars(trade_ticks: DataFrame, state_horizon: str | None = Non
     """Streaming aggregate of one-second trade bars; a resent trade (same file and id) counts once."""
     t = with_series(trade_ticks).withColumn("ts", bar_start("timestamp", 1))
     t = _with_watermark(t, state_horizon)
-    return t.dropDuplicates(["source_file", "id"]).groupBy(*BAR_KEYS).agg(*trade_bar_aggregates())
+    # A resent trade has the same bar; with the bar in the key, the watermark clears this state too.
+    return t.dropDuplicates(["source_file", "id", "ts"]).groupBy(*BAR_KEYS).agg(*trade_bar_aggregates())
 
 
 def _upsert_sink(table_path: str, columns: list[str]):
