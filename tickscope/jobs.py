@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.operators import benchmarks, costs, fills as fill_ops, live_quotes, orders as order_ops, passive_fills, quality
+from tickscope.operators import benchmarks, costs, fills as fill_ops, live_quotes, orders as order_ops, passive_fills, quality, walk_forward
 from tickscope.operators.align import aligned_grid as aligned_grid_op
 from tickscope.operators.align import gap_report as gap_report_op
 from tickscope.operators.bars import quote_bars as quote_bars_op
@@ -272,6 +272,13 @@ def factor_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_stability_op(study.fit_model(_features(spark, data_dir, work), work))
 
 
+def walk_forward_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and session, whether urgency by a factor of earlier sessions foretells volatility and spread."""
+    work = run_dir(spark, "walk_forward_factor")
+    rows = stage(walk_forward.rows_with_outlook(_features(spark, data_dir, work)), f"{work}/rows", ["session"])
+    return walk_forward.urgency_outlook(rows, stage(walk_forward.earlier_factors(rows), f"{work}/factors"))
+
+
 def factor_60s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urgency factor fitted on 60-second feature bars."""
     work = run_dir(spark, "factor_60s")

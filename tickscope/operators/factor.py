@@ -127,8 +127,17 @@ def fit_factor_wide(
     ``rows`` must already be complete (see ``complete_rows``). Series without
     rows are absent.
     """
+    return solve_factor(input_moments(rows, keys, inputs), keys, inputs, anchors)
+
+
+def solve_factor(
+    moments: DataFrame,
+    keys: Sequence[str],
+    inputs: Sequence[str] = FACTOR_INPUTS,
+    anchors: Sequence[str] = SIGN_ANCHORS,
+) -> DataFrame:
+    """The factor of each row of ``moments`` (as ``input_moments`` gives them)."""
     keys, inputs, anchors = list(keys), list(inputs), list(anchors)
-    moments = input_moments(rows, keys, inputs)
     schema = _model_schema([moments.schema[k] for k in keys], inputs)
 
     def solve_batches(batches):
