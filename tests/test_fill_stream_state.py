@@ -1,62 +1,58 @@
-"""Fill progress stream: optional expiry of finished logs by event time."""
+"""Fill progress stream: late and resent fills count, repeated and stopped batches change nothing."""
 
 import datetime as dt
+import shutil
 
-import pytest
-
-from tickscope.streaming.fills import SUMMARY_SCHEMA, start_fill_progress
+from tickscope.streaming.fills import fill_sink, start_fill_progress
 
 FILL_SCHEMA = (
-    "order_id long, mode string, fill_id long, log_seq int, step int, ts timestamp, "
-    "action string, exec_qty double, exec_px double"
+    "order_id long, mode string, fill_id long, log_seq int, step int, ts timestamp, action string, exec_qty double, exec_px double, "
+    "mid double, best_bid double, best_ask double, urgency double, p_fill_passive double"
 )
+DAYS = {1: 2, 2: 2, 3: 3, 4: 3}
+
+
+def orders(spark):
+    rows = [(i, dt.date(2024, 1, day), 100.0, 10) for i, day in DAYS.items()]
+    return spark.createDataFrame(rows, "order_id long, session date, order_qty double, horizon int")
+
+
+def fills(spark, *rows):
+    """Made-up fills (order, fill, place in the log, hour), each of 10 at a price of 100."""
+    made = [(o, "live", f, seq, seq, dt.datetime(2024, 1, DAYS.get(o, 2), hour), "cross", 10.0, *[100.0] * 4, None, 0.5) for o, f, seq, hour in rows]
+    return spark.createDataFrame(made, FILL_SCHEMA)
+
+
+def progress(spark, path):
+    return {r.order_id: (r.n_fills, r.final_cum_qty, r.max_behind) for r in spark.read.parquet(str(path)).collect()}
+
+
+def test_late_and_resent_fills_count_once_and_no_state_is_kept(spark, tmp_path):
+    drops = [[(1, 10, 1, 9), (1, 12, 3, 9), (2, 20, 1, 9)], [(2, 21, 2, 12)], [(1, 12, 3, 9), (1, 11, 2, 9), (2, 22, 3, 13), (9, 90, 1, 9)]]
+    for i, rows in enumerate(drops):
+        fills(spark, *rows).coalesce(1).write.parquet(str(tmp_path / "drops" / f"d={i}"))
+    stream = spark.readStream.schema(FILL_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(str(tmp_path / "drops"))
+    query = start_fill_progress(stream, orders(spark), str(tmp_path / "progress"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert progress(spark, tmp_path / "progress") == {1: (3, 30.0, 0.0), 2: (3, 30.0, 0.0)}
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+
+
+def test_repeated_batches_and_untouched_logs(spark, tmp_path):
+    sink = fill_sink(orders(spark), str(tmp_path / "progress"))
+    sink(fills(spark, (1, 10, 1, 9), (3, 30, 1, 9)), 0)
+    sink(fills(spark, (2, 20, 2, 9)), 1)
+    sink(fills(spark), 2)
+    want = {1: (1, 10.0, 0.0), 2: (1, 10.0, 10.0), 3: (1, 10.0, 0.0)}
+    assert progress(spark, tmp_path / "progress") == want
+    sink(fills(spark, (2, 20, 2, 9)), 1)
+    assert progress(spark, tmp_path / "progress") == want
 
 
-def at(h, m, s=0):
-    return dt.datetime(2024, 1, 2, h, m, s, tzinfo=dt.timezone.utc)
-
-
-# Each drop is one micro-batch. The last drop resends order 1's second fill long
-# after the stream's event time has moved past order 1.
-DROPS = [
-    [
-        (1, "twap", 10, 1, 1, at(9, 30, 0), "cross", 10.0, 100.0),
-        (1, "twap", 11, 2, 2, at(9, 30, 10), "cross", 10.0, 100.1),
-        (2, "twap", 20, 1, 1, at(9, 30, 5), "cross", 5.0, 50.0),
-    ],
-    [(2, "twap", 21, 2, 2, at(12, 0, 0), "cross", 5.0, 50.2)],
-    [
-        (1, "twap", 11, 2, 2, at(9, 30, 10), "cross", 10.0, 100.1),
-        (2, "twap", 22, 3, 3, at(12, 0, 30), "cross", 5.0, 50.3),
-    ],
-]
-
-
-def run(spark, tmp_path, state_grace):
-    src = tmp_path / "drops"
-    for i, rows in enumerate(DROPS):
-        spark.createDataFrame(rows, FILL_SCHEMA).coalesce(1).write.parquet(str(src / f"d={i}"))
-    stream = spark.readStream.schema(FILL_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True)
-    orders = spark.createDataFrame([(1, 100.0, 10), (2, 50.0, 10)], "order_id long, order_qty double, horizon int")
-    q = start_fill_progress(stream.parquet(str(src)), orders, str(tmp_path / "progress"), str(tmp_path / "ckpt"),
-                            state_grace=state_grace)
-    q.awaitTermination()
-    cols = [c.strip().split(" ")[0] for c in SUMMARY_SCHEMA.split(",")]
-    table = spark.read.parquet(str(tmp_path / "progress" / "current")).select(*cols)
-    got = {r.order_id: (r.n_fills, r.final_cum_qty) for r in table.collect()}
-    state = [(p["stateOperators"][0]["numRowsTotal"], p["stateOperators"][0]["numRowsRemoved"]) for p in q.recentProgress]
-    return got, state
-
-
-@pytest.mark.parametrize("grace", [None, "1 hour"])
-def test_late_resend_never_shrinks_a_summary(spark, tmp_path, grace):
-    got, state = run(spark, tmp_path, grace)
-    assert got == {1: (2, 20.0), 2: (3, 15.0)}
-    totals = [t for t, _ in state]
-    removed = sum(r for _, r in state)
-    # Without a grace every log stays in state; with one, order 1 expires once
-    # the watermark (latest fill time less the grace) passes its last fill.
-    if grace is None:
-        assert removed == 0
-    else:
-        assert removed > 0 and totals[-1] < max(totals)
+def test_a_stop_while_publishing_loses_nothing(spark, tmp_path):
+    sink = fill_sink(orders(spark), str(tmp_path / "progress"))
+    sink(fills(spark, (1, 10, 1, 9), (3, 30, 1, 9)), 0)
+    sink(fills(spark, (2, 20, 1, 9)), 1)
+    shutil.rmtree(tmp_path / "progress" / "order_session=2024-01-02")  # as a run leaves it that stops while publishing
+    sink(fills(spark, (2, 20, 1, 9)), 1)
+    assert set(progress(spark, tmp_path / "progress")) == {1, 2, 3}

@@ -298,30 +298,6 @@ def test_log_regimes_from_own_urgency(spark):
     assert {got[(2, i)] for i in range(1, 4)} == {"high"}
 
 
-def test_summary_sink_keeps_untouched_logs_and_replays(spark, tmp_path):
-    from tickscope.streaming.fills import SUMMARY_SCHEMA, summary_sink
-
-    sink = summary_sink(str(tmp_path / "progress"), buckets=2)
-
-    def batch(rows):
-        return spark.createDataFrame(rows, SUMMARY_SCHEMA)
-
-    # Orders 1, 3 and 5 share bucket 1; order 2 is in bucket 0.
-    sink(batch([(1, "twap", 1, 10.0, 0.0, False), (2, "twap", 1, 5.0, 1.0, False)]), 0)
-    sink(batch([(3, "twap", 2, 4.0, 0.5, False)]), 1)
-    sink(batch([(1, "twap", 3, 30.0, 2.0, True), (5, "pov", 1, 1.0, 0.0, False)]), 2)
-    # A batch delivered twice rewrites the same buckets with the same rows.
-    sink(batch([(1, "twap", 3, 30.0, 2.0, True), (5, "pov", 1, 1.0, 0.0, False)]), 2)
-    cols = [c.strip().split(" ")[0] for c in SUMMARY_SCHEMA.split(",")]
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "progress" / "current")).select(*cols).collect())
-    assert got == [
-        (1, "twap", 3, 30.0, 2.0, True),
-        (2, "twap", 1, 5.0, 1.0, False),
-        (3, "twap", 2, 4.0, 0.5, False),
-        (5, "pov", 1, 1.0, 0.0, False),
-    ]
-
-
 def test_fill_fraction_policies_scale_and_cap(spark):
     from tickscope.operators.replay import fill_fraction_policies
 

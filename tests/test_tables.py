@@ -75,18 +75,6 @@ def test_repeated_merge_publishes_what_was_merged_before_the_stop(spark, tmp_pat
     assert mids(read_as(late, table)) == want
 
 
-def test_summary_stream_survives_a_stop_while_publishing(spark, tmp_path):
-    from tickscope.streaming.fills import SUMMARY_SCHEMA, summary_sink
-
-    sink = summary_sink(str(tmp_path / "progress"), buckets=1)
-    batch = lambda *ids: spark.createDataFrame([(i, "live", 1, 1.0, 0.0, False) for i in ids], SUMMARY_SCHEMA)
-    sink(batch(1, 2), 0)
-    sink(batch(3), 1)
-    shutil.rmtree(tmp_path / "progress" / "current" / "bucket=0")
-    sink(batch(3), 1)
-    assert sorted(r.order_id for r in spark.read.parquet(str(tmp_path / "progress" / "current")).collect()) == [1, 2, 3]
-
-
 def test_late_ticks_merge_to_the_bars_of_all_ticks(spark, tmp_path):
     q = quotes(spark, [(i * 300_000, 90 + i, 110, 1, 1) for i in range(12)]).withColumn("symbol", F.lit("0700"))
     t = trades(spark, [(i * 400_000, "buy", 100 + i, 1) for i in range(6)])

@@ -14,46 +14,59 @@ are separate series, so no other session can change.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.functions.columns import MICROS_PER_DAY, bar_start
 from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
 from tickscope.plans.market import build_features
-from tickscope.sources.datasets import is_committed, read_as, write_dataset
+from tickscope.sources.datasets import is_committed, read_as, stage, write_dataset
 from tickscope.sources.ticks import with_series
 
 BAR_KEYS = ["symbol", "session", "ts"]
 BAR_PARTITIONS = ["session", "symbol"]
 
 
-def _touched_bars(late_ticks: DataFrame) -> DataFrame:
+def touched_bars(late_ticks: DataFrame) -> DataFrame:
+    """Symbol, session and second of every bar that the ticks belong to."""
     return with_series(late_ticks).select("symbol", "session", bar_start("timestamp", 1).alias("ts")).distinct()
 
 
-def _ticks_of(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+def ticks_of(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Those of ``ticks`` that belong to ``bars``."""
     keyed = with_series(ticks).withColumn("_ts", bar_start("timestamp", 1))
     hit = keyed.join(bars.withColumnRenamed("ts", "_ts"), ["symbol", "session", "_ts"], "left_semi")
     return hit.select(*ticks.columns)
 
 
-def upsert_bars(table_path: str, updates: DataFrame, columns: list[str], staging_path: str) -> None:
-    """Replace the rows of ``updates`` (by symbol, session, ts) in the bar table at ``table_path``.
+def upsert(table_path: str, updates: DataFrame, keys: Sequence[str], partitions: Sequence[str], staging_path: str) -> None:
+    """Replace the rows of ``updates`` (by ``keys``) in the table at ``table_path``, or begin the table with them.
 
-    Only the (session, symbol) partitions that hold an updated bar are read and rewritten. Their
-    new contents are completed at ``staging_path`` first. A run that stops while it publishes them
-    leaves the table without some partitions; repeated with the same staging path, it publishes
-    the completed contents again instead of merging with the damaged table.
+    Only the partitions that hold an updated row are read and rewritten; the first partition
+    column must have few values, such as days. The new contents are completed at ``staging_path``
+    first. A run that stops while it publishes them leaves the table without some partitions;
+    repeated with the same staging path, it publishes the completed contents again instead of
+    merging with the damaged table.
     """
-    updates = updates.select(*columns)
-    if not is_committed(updates.sparkSession, staging_path):
-        first, last = updates.agg(F.min("session"), F.max("session")).first()
-        # A stated range of days keeps the scan to their folders.
-        current = read_as(updates, table_path).where(F.col("session").between(F.lit(first), F.lit(last)))
-        in_parts = current.join(updates.select(*BAR_PARTITIONS).distinct(), BAR_PARTITIONS, "left_semi")
-        merged = in_parts.join(updates.select(*BAR_KEYS), BAR_KEYS, "left_anti").unionByName(updates)
-        write_dataset(merged.repartition(*BAR_PARTITIONS), staging_path, BAR_PARTITIONS)
-    write_dataset(read_as(updates, staging_path).repartition(*BAR_PARTITIONS), table_path, BAR_PARTITIONS, if_exists="partitions")
+    keys, partitions, merged_path = list(keys), list(partitions), f"{staging_path}/merged"
+    spark = updates.sparkSession
+    if not is_committed(spark, merged_path):
+        merged = updates = stage(updates, f"{staging_path}/changed")
+        if is_committed(spark, table_path):
+            # Stated values keep the scan to their folders.
+            values = [r[0] for r in updates.select(partitions[0]).distinct().collect()]
+            current = read_as(updates, table_path).where(F.col(partitions[0]).isin(values))
+            in_parts = current.join(updates.select(*partitions).distinct(), partitions, "left_semi")
+            merged = in_parts.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        write_dataset(merged.repartition(*partitions), merged_path, partitions)
+    write_dataset(read_as(updates, merged_path).repartition(*partitions), table_path, partitions, if_exists="partitions")
+
+
+def upsert_bars(table_path: str, updates: DataFrame, columns: list[str], staging_path: str) -> None:
+    """Replace the rows of ``updates`` (by symbol, session, ts) in the bar table at ``table_path``."""
+    upsert(table_path, updates.select(*columns), BAR_KEYS, BAR_PARTITIONS, staging_path)
 
 
 def merge_late_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame, cutoff_us: int, work: str) -> DataFrame:
@@ -66,10 +79,10 @@ def merge_late_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame, cutoff_us:
     write_dataset(quote_bars(quote_ticks.where(F.col("local_timestamp") <= cutoff)).select(*q_cols), qpath, BAR_PARTITIONS)
     write_dataset(trade_bars(trade_ticks.where(F.col("local_timestamp") <= cutoff)).select(*t_cols), tpath, BAR_PARTITIONS)
 
-    late_q = _touched_bars(quote_ticks.where(F.col("local_timestamp") > cutoff))
-    late_t = _touched_bars(trade_ticks.where(F.col("local_timestamp") > cutoff))
-    q_updates = quote_bars(_ticks_of(quote_ticks, late_q)).select(*q_cols)
-    t_updates = trade_bars(_ticks_of(trade_ticks, late_t)).select(*t_cols)
+    late_q = touched_bars(quote_ticks.where(F.col("local_timestamp") > cutoff))
+    late_t = touched_bars(trade_ticks.where(F.col("local_timestamp") > cutoff))
+    q_updates = quote_bars(ticks_of(quote_ticks, late_q)).select(*q_cols)
+    t_updates = trade_bars(ticks_of(trade_ticks, late_t)).select(*t_cols)
     upsert_bars(qpath, q_updates, q_cols, f"{work}/staging/quote_bars")
     upsert_bars(tpath, t_updates, t_cols, f"{work}/staging/trade_bars")
     return read_as(q_updates, qpath)

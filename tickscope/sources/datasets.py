@@ -40,12 +40,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickscope/{job}/{uuid.uuid4().hex}"
 
 
-def batch_dir(spark: SparkSession, path: str, batch_id: int) -> str:
-    """A folder under ``path`` for one micro-batch of the running stream, the same again when the batch is repeated.
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for one micro-batch of the running stream, the same again when the batch is repeated.
 
     A new stream on the same table starts counting its batches anew, so the stream's own id is part of it.
     """
-    return f"{path}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}/{batch_id}"
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}-{batch_id}"
+
+
+def batch_dir(spark: SparkSession, path: str, batch_id: int) -> str:
+    """The folder of one micro-batch under ``path``."""
+    return f"{path}/{batch_name(spark, batch_id)}"
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -1,91 +1,59 @@
-"""Bars and features maintained continuously while ticks stream in.
-
-Quote and trade bars are stateful streaming aggregations in update mode:
-every micro-batch emits the new full value of each bar it touched, and a
-``foreachBatch`` sink upserts those rows into the bar table by (symbol,
-session, ts). No watermark is set, so a tick arriving after its bar was
-written still updates it and nothing is dropped for lateness; the state
-holds one small row per bar. Pass ``state_horizon`` to bound state with an
-event-time watermark when very late ticks may be dropped.
-
-The sink is idempotent: replaying a micro-batch after a restart rewrites the
-same rows, so the checkpoint gives exactly-once results.
+"""Quote and trade bars maintained continuously while ticks stream in.
+
+Each micro-batch is stored, and the bars it touches are computed anew from all their stored ticks
+by the same operators that build bars in one go. So a tick may come as late or as often as it
+likes, and a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickscope.functions.columns import bar_start, latest_non_null, midpoint, spread
-from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, trade_bar_aggregates
-from tickscope.plans.incremental import BAR_KEYS, BAR_PARTITIONS, upsert_bars
-from tickscope.sources.datasets import batch_dir, is_committed, write_dataset
-from tickscope.sources.ticks import with_series
+from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
+from tickscope.plans.incremental import BAR_KEYS, ticks_of, touched_bars, upsert_bars
+from tickscope.sources.datasets import batch_dir
+from tickscope.sources.ticks import QUOTE_COLUMNS, TRADE_COLUMNS
+from tickscope.streaming.store import keep
 
+MICROS_PER_HOUR = 3_600_000_000
 
-def _with_watermark(df: DataFrame, state_horizon: str | None) -> DataFrame:
-    return df.withWatermark("ts", state_horizon) if state_horizon else df
 
+def _update_bars(ticks: DataFrame, batch_id: int, table: str, build: Callable[[DataFrame], DataFrame], fields: list[str]) -> DataFrame:
+    """Store ``ticks`` beside ``table`` and bring their bars up to date; returns them as stored."""
+    new, stored = keep(ticks.withColumn("hour", F.floor(F.col("timestamp") / MICROS_PER_HOUR)), f"{table}_ticks", "hour", batch_id)
+    if not new.isEmpty():
+        bars = build(ticks_of(stored.drop("hour"), touched_bars(new)))
+        upsert_bars(table, bars, BAR_KEYS + fields, batch_dir(ticks.sparkSession, f"{table}_staging", batch_id))
+    return new
 
-def streaming_quote_bars(quote_ticks: DataFrame, state_horizon: str | None = None) -> DataFrame:
-    """Streaming aggregate of one-second quote bars (same rule as the batch quote bars)."""
-    q = with_series(quote_ticks).select(
-        "symbol", "session", bar_start("timestamp", 1).alias("ts"), "timestamp", "local_timestamp",
-        midpoint("bid_price", "ask_price").alias("mid"),
-        spread("bid_price", "ask_price").alias("spread"),
-        F.col("bid_price").alias("best_bid"), F.col("ask_price").alias("best_ask"),
-        F.col("bid_amount").alias("best_bid_sz"), F.col("ask_amount").alias("best_ask_sz"),
-    )
-    q = _with_watermark(q, state_horizon)
-    return q.groupBy(*BAR_KEYS).agg(*[latest_non_null(c, "timestamp", "local_timestamp").alias(c) for c in QUOTE_BAR_FIELDS])
 
+def update_quote_bars(ticks: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Bring the quote bars in ``table`` up to date with a micro-batch; returns its ticks as stored."""
+    return _update_bars(ticks.select("source_file", *QUOTE_COLUMNS), batch_id, table, quote_bars, QUOTE_BAR_FIELDS)
 
-def streaming_trade_bars(trade_ticks: DataFrame, state_horizon: str | None = None) -> DataFrame:
-    """Streaming aggregate of one-second trade bars; a resent trade (same file and id) counts once."""
-    t = with_series(trade_ticks).withColumn("ts", bar_start("timestamp", 1))
-    t = _with_watermark(t, state_horizon)
-    # A resent trade has the same bar; with the bar in the key, the watermark clears this state too.
-    return t.dropDuplicates(["source_file", "id", "ts"]).groupBy(*BAR_KEYS).agg(*trade_bar_aggregates())
 
+def update_trade_bars(ticks: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Bring the trade bars in ``table`` up to date with a micro-batch; returns its ticks as stored."""
+    return _update_bars(ticks.select("source_file", *TRADE_COLUMNS), batch_id, table, trade_bars, TRADE_BAR_FIELDS)
 
-def _upsert_sink(table_path: str, columns: list[str]):
-    """``foreachBatch`` function merging each batch's changed bars into ``table_path``.
 
-    The changed bars are written once under ``<table_path>_staging``, so
-    the streaming aggregate behind the batch runs once; a batch with no changed
-    bar leaves the table as it is.
-    """
+def _start(ticks: DataFrame, update: Callable, table_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staging = batch_dir(spark, f"{table_path}_staging", batch_id)
-        changed = batch.select(*columns)
-        write_dataset(changed, f"{staging}/changed")
-        rows = spark.read.schema(changed.schema).parquet(f"{staging}/changed")
-        if rows.isEmpty():
-            return
-        if not is_committed(spark, table_path):
-            write_dataset(rows, table_path, BAR_PARTITIONS)
-        else:
-            upsert_bars(table_path, rows, columns, f"{staging}/merged")
-
-    return sink
-
-
-def start_quote_bars(quote_ticks: DataFrame, table_path: str, checkpoint: str, state_horizon: str | None = None,
-                     trigger: dict | None = None) -> StreamingQuery:
+        update(batch, batch_id, table_path)
+
+    writer = ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_quote_bars(quote_ticks: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the quote bar table at ``table_path`` current while ``quote_ticks`` (a stream) arrives."""
-    cols = BAR_KEYS + QUOTE_BAR_FIELDS
-    w = (streaming_quote_bars(quote_ticks, state_horizon).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint).foreachBatch(_upsert_sink(table_path, cols)))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(quote_ticks, update_quote_bars, table_path, checkpoint, trigger)
 
 
-def start_trade_bars(trade_ticks: DataFrame, table_path: str, checkpoint: str, state_horizon: str | None = None,
-                     trigger: dict | None = None) -> StreamingQuery:
+def start_trade_bars(trade_ticks: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the trade bar table at ``table_path`` current while ``trade_ticks`` (a stream) arrives."""
-    cols = BAR_KEYS + TRADE_BAR_FIELDS
-    w = (streaming_trade_bars(trade_ticks, state_horizon).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint).foreachBatch(_upsert_sink(table_path, cols)))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(trade_ticks, update_trade_bars, table_path, checkpoint, trigger)

@@ -1,19 +1,8 @@
 """The feature table maintained while quote and trade ticks stream in.
 
-Features are window functions over a series' bars (a lag and 30/60-row
-frames), which a streaming aggregation cannot express, and a late tick can
-change a bar that earlier frames already used. Each micro-batch therefore:
-
-1. appends its raw ticks to a tick store partitioned by session, symbol and
-   batch (a replayed batch overwrites only its own partitions);
-2. recomputes just the bars that received a tick, from every stored tick of
-   those bars, and upserts them into the bar tables;
-3. recomputes the features of every touched series from its bars (at most
-   86,400 per day) and replaces those series' partitions of the features table.
-
-The result after the last batch equals the batch feature table over all ticks,
-including rows whose frames changed because a late tick created or revised an
-earlier bar.
+Features look back over up to 60 bars of their series, and a late tick can change a bar that later
+rows have already used. So each micro-batch first brings the bars up to date, then computes every
+touched series (at most 86,400 bars) anew and replaces it in the feature table.
 """
 
 from __future__ import annotations
@@ -22,24 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickscope.functions.columns import bar_start
-from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
+from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS
 from tickscope.operators.features import features
-from tickscope.plans.incremental import BAR_KEYS, BAR_PARTITIONS, upsert_bars
-from tickscope.sources.datasets import batch_dir, is_committed, path_exists, write_dataset
+from tickscope.plans.incremental import BAR_PARTITIONS
+from tickscope.sources.datasets import is_committed, write_dataset
 from tickscope.sources.ticks import QUOTE_COLUMNS, TRADE_COLUMNS, with_series
-
-RAW_QUOTES = ["source_file", *QUOTE_COLUMNS]
-RAW_TRADES = ["source_file", *TRADE_COLUMNS]
-SERIES = ["symbol", "session"]
-
-
-def tagged_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame) -> DataFrame:
-    """One stream of both feeds, tagged with ``feed``."""
-    q = quote_ticks.select(*RAW_QUOTES).withColumn("feed", F.lit("quotes"))
-    t = trade_ticks.select(*RAW_TRADES).withColumn("feed", F.lit("trades"))
-    return q.unionByName(t, allowMissingColumns=True)
-
+from tickscope.streaming.bars import update_quote_bars, update_trade_bars
 
 # Given explicitly, since a symbol such as 0700 in a folder name would otherwise be read as a number.
 _KEYS = "symbol string, session date, ts timestamp, "
@@ -47,56 +24,34 @@ QUOTE_BARS = _KEYS + ", ".join(f"{c} double" for c in QUOTE_BAR_FIELDS)
 TRADE_BARS = _KEYS + ", ".join(f"{c} {'long' if c == 'n_trades' else 'double'}" for c in TRADE_BAR_FIELDS)
 
 
-def _upsert(table: str, rows: DataFrame, cols: list[str], staging: str) -> None:
-    if is_committed(rows.sparkSession, table):
-        upsert_bars(table, rows, cols, staging)
-    else:
-        write_dataset(rows, table, BAR_PARTITIONS)
-
-
-def _refresh_bars(spark, raw_path: str, batch_rows: DataFrame, bar_table: str, build, cols: list[str], staging: str) -> None:
-    touched = with_series(batch_rows).select("symbol", "session", bar_start("timestamp", 1).alias("ts")).distinct()
-    stored = spark.read.schema(batch_rows.schema).parquet(raw_path)
-    keyed = stored.withColumn("_ts", bar_start("timestamp", 1))
-    hit = keyed.join(touched.withColumnRenamed("ts", "_ts"), ["symbol", "session", "_ts"], "left_semi").drop("_ts", "batch_id")
-    _upsert(bar_table, build(hit).select(*cols), cols, staging)
-
-
-def _rows_of_batch(spark, path: str, schema, batch_id: int) -> DataFrame:
-    """One micro-batch's rows of a raw tick table; empty when that feed has sent nothing yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") == batch_id)
+def tagged_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame) -> DataFrame:
+    """One stream of both feeds, tagged with ``feed``."""
+    q = quote_ticks.select("source_file", *QUOTE_COLUMNS).withColumn("feed", F.lit("quotes"))
+    t = trade_ticks.select("source_file", *TRADE_COLUMNS).withColumn("feed", F.lit("trades"))
+    return q.unionByName(t, allowMissingColumns=True)
 
 
 def feature_sink(work: str):
     """The ``foreachBatch`` function that keeps ``<work>/features`` current."""
-    raw_q, raw_t = f"{work}/ticks/quotes", f"{work}/ticks/trades"
-    qbars, tbars, feats = f"{work}/quote_bars", f"{work}/trade_bars", f"{work}/features"
+    quotes, trades = f"{work}/quote_bars", f"{work}/trade_bars"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = batch_dir(spark, f"{work}/staging", batch_id)
-        b = batch.withColumn("batch_id", F.lit(int(batch_id)))
-        q = with_series(b.where(F.col("feed") == "quotes").select(*RAW_QUOTES, "batch_id"))
-        t = with_series(b.where(F.col("feed") == "trades").select(*RAW_TRADES, "batch_id"))
-        write_dataset(q, raw_q, [*SERIES, "batch_id"], if_exists="partitions")
-        write_dataset(t, raw_t, [*SERIES, "batch_id"], if_exists="partitions")
-        got_q = _rows_of_batch(spark, raw_q, q.schema, batch_id)
-        got_t = _rows_of_batch(spark, raw_t, t.schema, batch_id)
-        if not got_q.isEmpty():
-            _refresh_bars(spark, raw_q, got_q, qbars, lambda d: quote_bars(d), BAR_KEYS + QUOTE_BAR_FIELDS, f"{staging}/quotes")
-        if not got_t.isEmpty():
-            _refresh_bars(spark, raw_t, got_t, tbars, lambda d: trade_bars(d), BAR_KEYS + TRADE_BAR_FIELDS, f"{staging}/trades")
-        if not is_committed(spark, qbars):
+        new = [
+            update_quote_bars(batch.where("feed = 'quotes'"), batch_id, quotes),
+            update_trade_bars(batch.where("feed = 'trades'"), batch_id, trades),
+        ]
+        if not is_committed(spark, quotes):
             return
-        series = got_q.select(*SERIES).unionByName(got_t.select(*SERIES)).distinct()
-        qb = spark.read.schema(QUOTE_BARS).parquet(qbars).join(series, SERIES, "left_semi")
-        if is_committed(spark, tbars):
-            tb = spark.read.schema(TRADE_BARS).parquet(tbars).join(series, SERIES, "left_semi")
-        else:
-            tb = qb.limit(0).select(*BAR_KEYS, *[F.lit(None).cast("long" if c == "n_trades" else "double").alias(c) for c in TRADE_BAR_FIELDS])
-        write_dataset(features(qb, tb), feats, BAR_PARTITIONS, if_exists="partitions")
+        series = with_series(new[0].select("source_file", "symbol", "timestamp").union(new[1].select("source_file", "symbol", "timestamp")))
+        series = series.select(*BAR_PARTITIONS).distinct()
+        days = [r.session for r in series.select("session").distinct().collect()]
+
+        def bars(path: str, schema: str) -> DataFrame:
+            stored = spark.read.schema(schema).parquet(path) if is_committed(spark, path) else spark.createDataFrame([], schema)
+            return stored.where(F.col("session").isin(days)).join(series, BAR_PARTITIONS, "left_semi")
+
+        write_dataset(features(bars(quotes, QUOTE_BARS), bars(trades, TRADE_BARS)), f"{work}/features", BAR_PARTITIONS, if_exists="partitions")
 
     return sink
 

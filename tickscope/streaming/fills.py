@@ -1,182 +1,49 @@
 """Fill progress tracked while recorded child fills stream in.
 
-Rows arrive out of log order and some are resent. Each (order_id, mode) log
-is a stateful group (``applyInPandasWithState``): the state keeps the log's
-distinct fills (bounded by the order's horizon plus a completion row), and
-every batch that touches a log re-derives its progress summary in log order.
-By default no fill is dropped and a log's state lives for as long as the
-stream runs. Pass ``state_grace`` to bound the state: the stream then keeps an
-event-time watermark on the fill time, a log's state expires once the
-watermark passes its latest fill, and fills older than the watermark are
-dropped, so an expired log is never restarted by a late resend.
-The summaries are upserted by (order_id, mode) into a table bucketed by
-order id, rewriting only the buckets a batch touched; a restart
-resumes from the checkpointed state without losing or doubling fills.
+Fills arrive out of log order and some are resent. Each micro-batch is stored, and the logs it
+touches are summed up anew from all their stored fills, by the operators that serve whole tables.
+Stored fills and summaries lie in folders by the day of their order, so a batch reads and
+rewrites the days it touches and no others.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tickscope.operators.fills import FILL_ACTIONS
-from tickscope.sources.datasets import batch_dir, is_committed, path_exists, write_dataset
-
-RESIDUAL_EPS = 1e-8
-SUMMARY_SCHEMA = "order_id long, mode string, n_fills long, final_cum_qty double, max_behind double, complete boolean"
-STATE_SCHEMA = (
-    "fill_id array<long>, log_seq array<int>, step array<int>, final array<boolean>, "
-    "exec_qty array<double>, order_qty double, horizon int, last_ts_ms long"
-)
-LOG_COLUMNS = ["order_id", "mode", "fill_id", "log_seq", "step", "action", "exec_qty", "order_qty", "horizon", "ts"]
-
-
-def valid_stream_fills(child_fills: DataFrame, current_orders: DataFrame) -> DataFrame:
-    """Streamed fills passing the fills-schema rules, with their current order's terms.
-
-    The inner join with the (static) current orders also enforces that the order exists.
-    """
-    q, px = F.col("exec_qty"), F.col("exec_px")
-    ok = F.col("action").isin(FILL_ACTIONS) & q.isNotNull() & (q >= 0) & ~((q > 0) & px.isNull())
-    terms = current_orders.select("order_id", "order_qty", "horizon")
-    return child_fills.where(ok).join(terms, "order_id").select(*LOG_COLUMNS)
-
-
-def summarize_log(fill_id, log_seq, step, final, exec_qty, order_qty, horizon) -> tuple:
-    """(n_fills, final_cum_qty, max_behind, complete) of one log, in (log_seq, fill_id) order."""
-    order = np.lexsort((fill_id, log_seq))
-    q = np.asarray(exec_qty, dtype=float)[order]
-    cum = np.cumsum(q)
-    st = np.asarray(step, dtype=float)[order]
-    fin = np.asarray(final, dtype=bool)[order]
-    if horizon is None or order_qty is None or horizon == 0:
-        target = np.full(len(q), np.nan)
-    else:
-        target = np.where(fin, order_qty, np.minimum(st, horizon) * (order_qty / horizon))
-    behind = target - cum
-    final_cum = float(cum[-1])
-    complete = bool(order_qty is not None and abs(order_qty - final_cum) <= RESIDUAL_EPS)
-    max_behind = float(np.nanmax(behind)) if not np.all(np.isnan(behind)) else None
-    return len(q), final_cum, max_behind, complete
-
 
-def update_log(key, batches: Iterator[pd.DataFrame], state: GroupState, expire: bool = False) -> Iterator[pd.DataFrame]:
-    """Merge a log's new fills into its state and emit its current summary.
+from tickscope.operators.costs import LOG_KEYS, fill_progress_summary, schedule_progress
+from tickscope.operators.fills import FILL_COLUMNS, check_fills, valid_fills, with_order_terms
+from tickscope.plans.incremental import upsert
+from tickscope.sources.datasets import batch_dir
+from tickscope.streaming.store import keep
 
-    With ``expire`` (event-time timeout on), the state's timeout is the log's
-    latest fill time; an expired log's state is removed and nothing is emitted,
-    since its summary is already in the table.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    logs = {}
-    terms = (None, None)
-    last_ms = None
-    if state.exists:
-        fid, ls, stp, fin, qty, oq, hz, last_ms = state.get
-        terms = (oq, hz)
-        for i in range(len(fid)):
-            logs[fid[i]] = (ls[i], stp[i], fin[i], qty[i])
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            logs[int(r.fill_id)] = (int(r.log_seq), int(r.step), r.action == "final_cross", float(r.exec_qty))
-            terms = (None if pd.isna(r.order_qty) else float(r.order_qty), None if pd.isna(r.horizon) else int(r.horizon))
-            if not pd.isna(r.ts):
-                # Round up to whole milliseconds so the timeout never falls below the watermark.
-                ms = -(-pd.Timestamp(r.ts).value // 1_000_000)
-                last_ms = ms if last_ms is None else max(last_ms, ms)
-    fids = sorted(logs)
-    cols = list(zip(*[logs[f] for f in fids]))
-    state.update((fids, list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), terms[0], terms[1], last_ms))
-    if expire and last_ms is not None:
-        state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs() + 1))
-    n, final_cum, max_behind, complete = summarize_log(fids, cols[0], cols[1], cols[2], cols[3], terms[0], terms[1])
-    yield pd.DataFrame([{
-        "order_id": int(key[0]), "mode": key[1], "n_fills": n, "final_cum_qty": final_cum,
-        "max_behind": max_behind, "complete": complete,
-    }])
-
-
-def fill_progress(valid_fills: DataFrame, state_grace: str | None = None) -> DataFrame:
-    """Streaming summaries per (order_id, mode), re-emitted whenever a log changes.
-
-    ``state_grace`` (an interval such as ``"2 hours"``) turns on the event-time
-    watermark and the expiry of finished logs described above.
-    """
-    timeout, func = GroupStateTimeout.NoTimeout, update_log
-    if state_grace:
-        valid_fills = valid_fills.withWatermark("ts", state_grace)
-        timeout, func = GroupStateTimeout.EventTimeTimeout, partial(update_log, expire=True)
-    return valid_fills.groupBy("order_id", "mode").applyInPandasWithState(
-        func, SUMMARY_SCHEMA, STATE_SCHEMA, "update", timeout
-    )
 
+def fill_sink(current_orders: DataFrame, table_path: str):
+    """The ``foreachBatch`` function that keeps the summaries in ``table_path`` current.
 
-# The summary table is split into this many buckets of order_id, so a micro-batch
-# rewrites only the buckets holding a log it changed.
-SUMMARY_BUCKETS = 64
-
-
-def summary_sink(table_path: str, buckets: int = SUMMARY_BUCKETS):
-    """``foreachBatch`` function upserting summaries by (order_id, mode) into
-    ``<table_path>/current``, partitioned by ``bucket`` = order_id mod ``buckets``.
-
-    The batch's summaries are written once under ``<table_path>/staging``,
-    so the stateful step behind the batch runs once. Only touched buckets are read
-    and rewritten; their new contents are staged beside it first because Spark
-    cannot overwrite a path it is reading. Replaying a batch rewrites the same
-    buckets with the same rows.
+    Fills that break a rule of the fills table, or whose order is unknown, are passed over. The
+    day of an order must stay the same in all its revisions.
     """
-    keys = ["order_id", "mode"]
-    cols = [c.strip().split(" ")[0] for c in SUMMARY_SCHEMA.split(",")]
-    bucket = F.pmod(F.col("order_id"), F.lit(int(buckets))).cast("int").alias("bucket")
-    table_schema = f"{SUMMARY_SCHEMA}, bucket int"
+    days = current_orders.select("order_id", F.col("session").alias("order_session"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = f"{table_path}/current"
-        staging = batch_dir(spark, f"{table_path}/staging", batch_id)
-        if is_committed(spark, f"{staging}/merged"):
-            # The batch was merged before and stopped while it was published: publish the same rows again.
-            write_dataset(spark.read.schema(table_schema).parquet(f"{staging}/merged"), current, ["bucket"], if_exists="partitions")
+        valid = valid_fills(check_fills(batch, current_orders)).join(days, "order_id")
+        new, stored = keep(valid, f"{table_path}_fills", "order_session", batch_id)
+        if new.isEmpty():
             return
-        write_dataset(batch.select(*cols, bucket), f"{staging}/changed")
-        # A batch may emit nothing (only expiries, or only late fills): reading with
-        # the schema keeps an empty folder readable, and overwriting with no rows
-        # replaces no bucket.
-        rows = spark.read.schema(table_schema).parquet(f"{staging}/changed")
-        # A dynamic partition overwrite leaves no _SUCCESS marker, so the folder
-        # itself shows that earlier batches wrote the table.
-        if path_exists(spark, current):
-            touched = rows.select("bucket").distinct()
-            cur = spark.read.schema(table_schema).parquet(current)
-            cur = cur.join(touched, "bucket", "left_semi").select(*cols, "bucket")
-            rows = cur.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        write_dataset(rows, f"{staging}/merged", ["bucket"])
-        merged = spark.read.schema(table_schema).parquet(f"{staging}/merged")
-        write_dataset(merged, current, ["bucket"], if_exists="partitions")
+        logs = stored.join(new.select(*LOG_KEYS).distinct(), LOG_KEYS, "left_semi").select(*FILL_COLUMNS).distinct()
+        summary = fill_progress_summary(schedule_progress(with_order_terms(logs, current_orders))).join(days, "order_id")
+        upsert(table_path, summary, LOG_KEYS, ["order_session"], batch_dir(batch.sparkSession, f"{table_path}_staging", batch_id))
 
     return sink
 
 
 def start_fill_progress(child_fills: DataFrame, current_orders: DataFrame, table_path: str, checkpoint: str,
-                        trigger: dict | None = None, state_grace: str | None = None) -> StreamingQuery:
-    """Keep ``<table_path>/current`` equal to the fill progress summary of every fill seen so far."""
-    q = fill_progress(valid_stream_fills(child_fills, current_orders), state_grace)
-    w = q.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(summary_sink(table_path))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``table_path`` equal to the fill progress summary of every fill seen so far.
 
-
-# Python workers receive this module's functions by value, so a job runs even
-# where the package is importable only on the driver.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ``current_orders`` is a table, not a stream: one row for each order, with its ``session``.
+    """
+    writer = child_fills.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fill_sink(current_orders, table_path))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
