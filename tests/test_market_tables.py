@@ -25,3 +25,18 @@ def test_sessions_in_any_order_and_again_give_the_same_tables(spark, data_root,
         tables = update_session(q, t, day, str(tmp_path / "reversed"))
     assert_same(spark_rows(scored_features(tables).select(*stored.columns)), stored, key)
     assert tables["quotes"].count() == q.count()
+
+
+def test_order_jobs_read_the_tables_instead_of_ticks(spark, data_root, tmp_path):
+    sf_dir = os.path.join(data_root, "sf0.01")  # the smallest tables with orders that the market covers
+    want = spark_rows(jobs.order_slices(spark, sf_dir))
+    jobs.update_market_tables(spark, sf_dir, str(tmp_path / "market"))
+    (tmp_path / "orders").mkdir()
+    os.symlink(os.path.join(sf_dir, "parent_orders.parquet"), tmp_path / "orders" / "parent_orders.parquet")
+    spark.conf.set(jobs.MARKET_TABLES, str(tmp_path / "market"))
+    try:
+        got = spark_rows(jobs.order_slices(spark, str(tmp_path / "orders")))  # there are no ticks in this folder
+    finally:
+        spark.conf.unset(jobs.MARKET_TABLES)
+    assert len(want)
+    assert_same(got, want, ["order_id", "step"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickscope.operators import benchmarks, costs, fills as fill_ops, live_quotes, orders as order_ops, passive_fills, quality, walk_forward
 from tickscope.operators.align import aligned_grid as aligned_grid_op
 from tickscope.operators.align import gap_report as gap_report_op
+from tickscope.operators.align import market_states
 from tickscope.operators.bars import quote_bars as quote_bars_op
 from tickscope.operators.bars import trade_bars as trade_bars_op
 from tickscope.operators.factor import FACTOR_INPUTS, complete_rows, standardize
@@ -29,6 +30,8 @@ from tickscope.sources.datasets import run_dir, stage, write_dataset, write_repo
 from tickscope.sources.ticks import read_table
 
 KEYS = ["symbol", "session"]
+# Session setting: the folder that update_market_tables keeps, for order jobs to read instead of ticks.
+MARKET_TABLES = "tickscope.market.tables"
 MODEL_COLUMNS = ["symbol", "session", "feature", "mean", "scale", "loading", "explained_ratio", "n_rows"]
 
 
@@ -41,15 +44,18 @@ def _features(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     return stage(build_features_plan(q, t, 1), f"{work}/features", ["session"])
 
 
-def _market(spark: SparkSession, data_dir: str, job: str) -> tuple[str, study.Market]:
+def _states(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+    """The job's folder and the market states, from lasting market tables where the session names them."""
     work = run_dir(spark, job)
-    q, t = _ticks(spark, data_dir)
-    return work, study.prepare_market(q, t, work)
+    tables = spark.conf.get(MARKET_TABLES, None)
+    if tables:
+        return work, stage(market_states(*market_tables.published(spark, tables)), f"{work}/states", ["session"])
+    return work, study.prepare_market(*_ticks(spark, data_dir), work).states
 
 
 def _slices(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
-    work, m = _market(spark, data_dir, job)
-    return work, study.prepare_slices(read_table(spark, data_dir, "parent_orders"), m.states, work)
+    work, states = _states(spark, data_dir, job)
+    return work, study.prepare_slices(read_table(spark, data_dir, "parent_orders"), states, work)
 
 
 def _replay(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame, DataFrame]:
@@ -306,14 +312,14 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the gap-free one-second grid of market state and urgency, carried forward."""
-    work, m = _market(spark, data_dir, "aligned_grid")
-    return stage(aligned_grid_op(m.states), f"{work}/grid", ["session"])
+    work, states = _states(spark, data_dir, "aligned_grid")
+    return stage(aligned_grid_op(states), f"{work}/grid", ["session"])
 
 
 def order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each covered valid order's grid rows, one per step."""
-    _, m = _market(spark, data_dir, "order_windows")
-    w = order_ops.order_windows(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.states)
+    _, states = _states(spark, data_dir, "order_windows")
+    w = order_ops.order_windows(study.study_orders(read_table(spark, data_dir, "parent_orders")), states)
     return w.select(
         "order_id", F.col("step").cast("int").alias("step"), "symbol", "session", "ts",
         "mid", "spread", "rv_60s", "ofi_60s", "vol_60s", "book_imbalance", "urgency_pca1",
@@ -323,8 +329,8 @@ def order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncovered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders whose horizon runs past the aligned grid; written to a quarantine table."""
-    work, m = _market(spark, data_dir, "uncovered_orders")
-    u = order_ops.uncovered_orders(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.states)
+    work, states = _states(spark, data_dir, "uncovered_orders")
+    u = order_ops.uncovered_orders(study.study_orders(read_table(spark, data_dir, "parent_orders")), states)
     return stage(u.select("order_id", "symbol", "session", F.col("horizon").cast("int").alias("horizon"), "n_available"),
                  f"{work}/uncovered_orders")
 
@@ -507,10 +513,10 @@ def replay_vs_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     per-order statistic depends on that order alone, so restricting the orders
     first changes no value.
     """
-    work, m = _market(spark, data_dir, "replay_vs_recorded")
+    work, states = _states(spark, data_dir, "replay_vs_recorded")
     recorded = _recorded_fills(spark, data_dir)
     logged = read_table(spark, data_dir, "parent_orders").join(recorded.select("order_id").distinct(), "order_id", "left_semi")
-    slices = study.prepare_slices(logged, m.states, work)
+    slices = study.prepare_slices(logged, states, work)
     fills = study.replay(slices, read_table(spark, data_dir, "exec_policies"), work)
     return costs.replay_vs_recorded(costs.execution_summary(recorded), costs.execution_summary(fills))
 
@@ -571,8 +577,8 @@ def vwap_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_fills(spark: SparkSession, data_dir: str, wait_seconds: int = 60) -> DataFrame:
     """Per order step: how much of a slice resting at the bid the trades that followed would have filled."""
-    _, m = _market(spark, data_dir, "queue_fills")
-    windows = order_ops.order_windows(study.study_orders(read_table(spark, data_dir, "parent_orders")), m.states)
+    _, states = _states(spark, data_dir, "queue_fills")
+    windows = order_ops.order_windows(study.study_orders(read_table(spark, data_dir, "parent_orders")), states)
     return passive_fills.queue_fills(windows, read_table(spark, data_dir, "trade_ticks"), wait_seconds)
 
 

@@ -7,7 +7,7 @@ others, and updating it again, after a stop or with late ticks, replaces just it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.functions.columns import utc_session
@@ -48,6 +48,12 @@ def update_session(quote_ticks: DataFrame, trade_ticks: DataFrame, session, targ
     return tables
 
 
+def published(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The features and factors below ``target``, as earlier updates left them."""
+    features, factors = (spark.read.parquet(f"{target}/{name}") for name in ("features", "factors"))
+    return features.withColumn("session", F.col("session").cast("date")), factors.withColumn("session", F.col("session").cast("date"))
+
+
 def sessions(quote_ticks: DataFrame, trade_ticks: DataFrame) -> list:
     """The UTC dates that have ticks, in order."""
     days = quote_ticks.select("timestamp").union(trade_ticks.select("timestamp")).select(utc_session("timestamp").alias("day")).distinct()
