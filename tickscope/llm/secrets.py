@@ -27,9 +27,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 #: Names that announce a credential, however the value is then given: "pwd is x", "bearer x", "private-key => x".
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer", "auth")
+#: They count inside longer names too, such as AWS_SECRET_ACCESS_KEY, dbPassword or PGPASSWORD_2, but not inside
+#: other words (secretary, tokenizer, compass, author), nor where the whole name is that of a file or an address.
+#: A quoted value reaches to its closing quote, unless it is a placeholder.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|code|phrase)?|pwd|secret|token|credentials?|auth(?:orization)?|bearer|(?:api|access|private|client|signing)[_\- ]?(?:key|secret|token))\b"""
-    r"""["'`)\]]{0,2}(?:\s{0,3}(?::=|=>|[:=])\s{0,3}|\x20is:?\x20|(?<=bearer)\x20)["'`]?(?P<value>[^\s"'`,;<>()\[\]{}|]{8,})""",
+    r"""(?:pass(?:word|wd|code|phrase)|pwd|secret(?!ar[iy]|ion|ive)|token(?!i[sz][aei])|credential|bearer|authorization"""
+    r"""|(?:api|access|private|client|signing|secret|encryption|master|account|storage|shared|service|auth|session|ssh|deploy)[_\- ]?key"""
+    r"""|(?-i:(?<!PUBLIC)(?<!PRIMARY)(?<!FOREIGN)(?<!PARTITION)(?<!SORT)(?<!CACHE)_KEY(?![A-Z]))"""
+    r"""|(?:(?<!by)(?<!com)(?<!sur)(?<!tres)(?<!over)(?<!under)pass|auth)(?-i:(?![A-Za-z])|(?<=[a-z])(?=[A-Z])))"""
+    r"""[\w-]{0,40}+(?<!file)(?<!path)(?<!name)(?<!url)(?<!uri)"""
+    r"""["'`)\]]{0,2}(?:\s{0,3}(?::=|=>|[:=])\s{0,3}|\x20is:?\x20|(?<=bearer)\x20)["'`]?"""
+    r"""(?P<value>(?<=["'`])(?!\$?\{|\$\(|<)[^\s"'`]{8,}|[^\s"'`,;<>()\[\]{}|]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
 
