@@ -132,8 +132,17 @@ def test_test_items_are_found_inside_long_documents(spark, none, odd):
     rows = [(i, prose(i, 3000) + " " + t.upper() + " " + prose(i + 50, 500)) for i, t in items.items()]
     rows += [(10, prose(60, 400)), (11, " ".join(nearly)), (12, half), (13, "two, words!"), (14, "two words more"), (15, None), (16, "")]
     got = {(r.doc_id, r.item_id) for r in find_items(frame(spark, rows), benchmark).collect()}
-    assert got == {(i, i) for i in items} | {(11, 5), (13, 92)}
+    assert got == {(i, i) for i in items} | {(11, 5), (13, 92), (14, 92)}
     clean = decontaminate(frame(spark, rows), benchmark)
-    assert {r.doc_id for r in clean.collect()} == {10, 12, 14, 15, 16}
+    assert {r.doc_id for r in clean.collect()} == {10, 12, 15, 16}
     assert find_items(none, benchmark).count() == find_items(odd, benchmark.limit(0)).count() == 0
     assert decontaminate(odd, benchmark).count() == odd.count()
+
+
+def test_short_and_unspaced_items_are_found_inside_documents(spark):
+    items = [(1, "Paris"), (2, "green winter river stone"), (3, "水在多少度沸腾?"), (4, "น้ำเดือดที่กี่องศา"), (5, "日本の首都はどこですか。東京ですか。")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    around = {1: "{}", 2: "{}", 3: "请问一下{}谢谢你", 4: "ถามว่า{}ครับ", 5: "質問です{}教えて"}
+    rows = [(i, f"{prose(i, 50)} {around[i].format(t)} {prose(i + 20, 50)}") for i, t in items]
+    rows += [(10, prose(10, 50) + " parish"), (11, "green winter, stone river"), (12, "水在多少天沸腾"), (13, "東京の首都")]
+    assert {(r.doc_id, r.item_id) for r in find_items(frame(spark, rows), benchmark).collect()} == {(i, i) for i, _ in items}

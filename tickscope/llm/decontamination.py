@@ -16,17 +16,35 @@ from pyspark.sql import functions as F
 from tickscope.llm.corpus import fitting, id_and_text, staged, table
 
 
+#: Scripts written without blanks between words: Thai, Lao, Myanmar, Khmer, the Tai scripts, Chinese and Japanese.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u1950-\u19DF\u1A20-\u1AAF\u3005-\u3007\u3040-\u312F\u31F0-\u31FF\u3400-\u9FFF\uA9E0-\uA9FF\uAA60-\uAADF\uF900-\uFAFF\uFF66-\uFF9F\x{1B000}-\x{1B16F}\x{20000}-\x{3FFFF}"
+#: Their characters, with the marks on them, are words of their own.
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}&&[{UNSPACED}]]\p{{M}}*"
+
+
 def shingle_hashes(words: Column, length: int) -> Column:
-    """Hashes of all runs of ``length`` words; fewer words are one shingle, none give an empty array."""
+    """Hashes of all runs of ``length`` words; fewer words have none."""
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - length), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
-    return F.when(F.size(words) >= length, runs).when(F.size(words) > 0, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(words) >= length, runs).otherwise(F.array().cast("array<bigint>"))
+
+
+def with_words(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``words`` in place of ``text``; case and punctuation make no difference."""
+    return texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).drop("text")
 
 
-def with_shingles(texts: DataFrame, length: int) -> DataFrame:
-    """``texts`` with ``shingles`` in place of ``text``; case and punctuation make no difference."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+def with_shingles(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``texts`` with ``shingles`` of each of the ``lengths`` in place of ``text``."""
     # The words are handed over as a lambda's argument: the optimiser would otherwise split the text again for every shingle.
-    return texts.withColumn("shingles", F.transform(F.array(words), lambda w: shingle_hashes(w, length))[0]).drop("text")
+    hashes = F.transform(F.array("words"), lambda w: F.concat(*[shingle_hashes(w, n) for n in lengths]))[0]
+    return with_words(texts).withColumn("shingles", hashes).drop("words")
+
+
+def item_shingles(benchmark: DataFrame, length: int) -> DataFrame:
+    """(item_id, length, shingles) of each text; one of fewer than ``length`` words is a single shingle of its own length."""
+    own = F.least(F.size("words"), F.lit(length))
+    hashes = F.coalesce(*[F.when(F.col("length") == n, shingle_hashes(F.col("words"), n)) for n in range(1, length + 1)])
+    return with_words(benchmark).withColumn("length", own).select("item_id", "length", hashes.alias("shingles"))
 
 
 def item_signatures(items: DataFrame, threshold: float) -> DataFrame:
@@ -45,18 +63,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, le
     """(doc_id, item_id, n_shared, n_shingles, containment) for every item found in a document.
 
     ``benchmark`` has (item_id, text). Items and documents that are null, empty or without an id
-    are never found. An item of fewer than ``length`` words is found only where it is all the
-    document says. Rows that repeat an id are taken together.
+    are never found. An item of fewer than ``length`` words is found wherever these words follow
+    each other. Rows that repeat an id are taken together.
     """
     texts = id_and_text(docs).where("doc_id is not null")
-    shingles = with_shingles(benchmark.where("item_id is not null and text is not null").select("item_id", "text"), length)
-    items = staged(
-        shingles.select("item_id", F.explode("shingles").alias("s")).groupBy("item_id").agg(F.collect_set("s").alias("shingles")).withColumn("n_shingles", F.size("shingles")),
-        "benchmark_items",
-    )
-    looked_up = with_shingles(texts, length).select("doc_id", F.explode("shingles").alias("shingle"))
+    shingles = item_shingles(benchmark.where("item_id is not null and text is not null").select("item_id", "text"), length)
+    grouped = shingles.select("item_id", "length", F.explode("shingles").alias("s")).groupBy("item_id")
+    measured = staged(grouped.agg(F.collect_set("s").alias("shingles"), F.collect_set("length").alias("lengths")).withColumn("n_shingles", F.size("shingles")), "benchmark_items")
+    # Documents are cut only into shingles as long as those of some item.
+    lengths = [r.n for r in measured.select(F.explode("lengths").alias("n")).distinct().orderBy("n").collect()] or [length]
+    items = measured.drop("lengths")
+    looked_up = with_shingles(texts, lengths).select("doc_id", F.explode("shingles").alias("shingle"))
     candidates = staged(looked_up.join(fitting(staged(item_signatures(items, threshold), "signatures")), "shingle").select("doc_id", "item_id").distinct(), "candidates")
-    suspects = with_shingles(texts.join(fitting(candidates.select("doc_id").distinct()), "doc_id", "left_semi"), length)
+    suspects = with_shingles(texts.join(fitting(candidates.select("doc_id").distinct()), "doc_id", "left_semi"), lengths)
     wanted = fitting(items.withColumnRenamed("shingles", "wanted"))
     pairs = suspects.join(fitting(candidates), "doc_id").join(wanted, "item_id")
     shared = pairs.select("doc_id", "item_id", "n_shingles", F.explode(F.array_intersect("shingles", "wanted")).alias("s"))
