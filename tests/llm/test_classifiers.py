@@ -3,7 +3,7 @@
 import numpy as np
 from documents import frame, prose
 
-from tickscope.llm.language import best_temperature, identify_language, train_language
+from tickscope.llm.language import LanguageSettings, best_temperature, identify_language, train_language
 from tickscope.llm.quality import keep_quality, score_quality, train_quality
 
 GERMAN = "fluss stein licht unter papier fenster musik markt langsam norden antwort geschichte tisch garten einfach".split()
@@ -49,6 +49,15 @@ def test_language_holds_on_unseen_documents(spark, odd, none):
     assert identify_language(none, model).count() == 0
 
 
+def test_rare_languages_are_learned_from_large_corpora(spark):
+    german = lambda i: " ".join(GERMAN[(i * 7 + k * k) % 15] for k in range(30))
+    rows = [(i, prose(i, 30), "en") for i in range(4000)] + [(i, german(i), "de") for i in range(5010, 5022)]
+    model = train_language(frame(spark, rows), LanguageSettings(training_rows=200))
+    assert model.languages == ["de", "en"]
+    found = identify_language(frame(spark, [(i, german(i)) for i in range(6000, 6020)] + [(i, prose(i, 30)) for i in range(7000, 7020)]), model)
+    assert {(r.doc_id < 7000, r.lang_pred) for r in found.collect()} == {(True, "de"), (False, "en")}
+
+
 def test_language_without_anything_to_learn(none, odd):
     assert {r.lang_pred for r in identify_language(odd, train_language(none)).collect()} == {"und"}
 

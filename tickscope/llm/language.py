@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.llm.corpus import fold, id_and_text, sampled_ids, table
+from tickscope.llm.corpus import fold, id_and_text, table
 from tickscope.llm.text_features import pieces
 
 UNDETERMINED = "und"
@@ -25,9 +25,13 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """``training_rows`` bounds the documents whose languages are learned from."""
+    """About ``training_rows`` documents are learned from, and at most half as many more of rare languages.
+
+    No language has fewer than ``least_rows`` of them, unless it has fewer documents.
+    """
 
     training_rows: int = 12_000
+    least_rows: int = 30
     epochs: int = 3
     bits: int = 15
     alpha: float = 0.5
@@ -179,17 +183,31 @@ def best_temperature(logits: np.ndarray, truth: np.ndarray) -> float:
     return float(tried[int(np.argmin([loss(t) for t in tried]))])
 
 
+def sampled_by_language(spoken: DataFrame, settings: LanguageSettings) -> tuple[list[str], DataFrame]:
+    """All languages of ``spoken``, and a bounded sample of its rows in which each of them occurs.
+
+    Languages are drawn in proportion to their documents, rare ones more often. A hash of ``doc_id``
+    decides, so that reruns choose the same rows.
+    """
+    rows = {r.lang: r["count"] for r in spoken.groupBy("lang").count().orderBy("lang").collect()}  # one row a language
+    if not rows:
+        return [], spoken
+    least = max(settings.least_rows, settings.training_rows / 2 / len(rows))
+    shares = [max(settings.training_rows / sum(rows.values()), least / n) for n in rows.values()]
+    drawn = F.xxhash64(F.col("doc_id"), F.lit(17)) / 2.0**64 + 0.5
+    share = F.get(F.lit(shares), F.array_position(F.lit([*rows]), F.col("lang")).cast("int") - 1)
+    return [*rows], spoken.where(drawn <= share)
+
+
 def train_language(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from the rows of ``docs`` (doc_id, text, lang) that have a language; the others teach nothing."""
     spoken = docs.where("lang is not null and doc_id is not null")
-    chosen = sampled_ids(spoken.groupBy("doc_id").agg(F.min("lang").alias("lang")), settings.training_rows)
-    languages = [r.lang for r in chosen.select("lang").distinct().orderBy("lang").collect()]  # no more than training_rows
+    languages, chosen = sampled_by_language(spoken, settings)
     idf = document_frequencies(id_and_text(spoken), settings.bits)
     if not languages:
         return LanguageModel([], np.zeros((len(idf) + 1, 0), np.float32), idf, 1.0)
     label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    # At most training_rows small rows, so they can go to every task that reads texts.
-    examples = id_and_text(spoken).join(F.broadcast(chosen), "doc_id").select(label.alias("label"), "text")
+    examples = chosen.select(label.alias("label"), F.coalesce("text", F.lit("")).alias("text"))
     apart = F.xxhash64("buckets") % settings.calibration_share == 0
     epochs = F.when(apart, F.array(F.lit(settings.epochs))).otherwise(F.array(*map(F.lit, range(settings.epochs))))
     ordered = (
