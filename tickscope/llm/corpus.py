@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscope.sources.datasets import run_dir
@@ -37,3 +37,15 @@ def sampled_ids(candidates: DataFrame, rows: int) -> DataFrame:
 def fitting(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """``df`` marked to be sent to every task if it has at most ``rows`` rows; a larger one is joined by shuffling."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def with_sum_before(df: DataFrame, order: list[str], amount: Column, name: str) -> DataFrame:
+    """``df`` with column ``name``: the sum of ``amount`` over all rows that come earlier in ``order``.
+
+    Sorted ranges of rows are summed up apart and then counted on from each other, so no task sees more than a range.
+    """
+    ranges = staged(df.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_amount": amount.cast("long")}), "ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    starts = ranges.groupBy("_range").agg(F.sum("_amount").alias("all")).select("_range", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("_start"))
+    within = F.sum("_amount").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return ranges.join(starts, "_range").withColumn(name, F.col("_start") + F.coalesce(within, F.lit(0))).select(*df.columns, name)

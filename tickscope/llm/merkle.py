@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscope.llm.corpus import staged
+from tickscope.llm.corpus import staged, with_sum_before
 from tickscope.sources.datasets import run_dir
 
 #: How many neighbours are hashed together. Paths are written in digits of this base.
@@ -39,22 +39,15 @@ def _digits(number: Column, count: Column) -> Column:
 def placed(leaves: DataFrame) -> DataFrame:
     """``leaves`` (shard, id, leaf, …) with ``shard_path`` and ``path``, the way to each from the root.
 
-    Shards are ordered by name, null first, and leaves by ``id``, null first, then by digest. Sorted
-    ranges of leaves are counted apart and then numbered on from each other, so a shard may be of any size.
+    Shards are ordered by name, null first, and leaves by ``id``, null first, then by digest.
     """
-    ranges = staged(staged(leaves, "manifest_leaves").repartitionByRange("shard", "id", "leaf").withColumn("range", F.spark_partition_id()), "manifest_ranges")
-    counts = staged(ranges.groupBy("shard", "range").agg(F.count("*").alias("n")), "manifest_counts")
-    sizes = counts.groupBy("shard").agg(F.sum("n").alias("size"))
-    all_shards = Window.orderBy(F.col("shard").asc_nulls_first())  # one row a shard
-    shards = sizes.select(F.col("shard").alias("of"), "size", (F.row_number().over(all_shards) - 1).alias("number"), F.count("*").over(Window.partitionBy()).alias("shards"))
-    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
-    starts = counts.select("shard", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    known = starts.join(shards, F.col("shard").eqNullSafe(F.col("of"))).select(
-        "of", F.col("range").alias("in_range"), "start", "size", _digits(F.col("number"), F.col("shards")).alias("shard_path")
-    )
-    number = F.col("start") + F.row_number().over(Window.partitionBy("range", "shard").orderBy("id", "leaf")) - 1
-    rows = ranges.join(known, F.col("shard").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in_range")))
-    return rows.withColumn("path", F.concat("shard_path", _digits(number, F.col("size")))).select(*leaves.columns, "shard_path", "path")
+    rows = staged(with_sum_before(staged(leaves, "manifest_leaves"), ["shard", "id", "leaf"], F.lit(1), "number"), "manifest_numbers")
+    sizes = rows.groupBy("shard").agg(F.min("number").alias("first"), F.count("*").alias("size"))
+    all_shards = Window.orderBy("first")  # one row a shard
+    shard_path = _digits(F.row_number().over(all_shards) - 1, F.count("*").over(Window.partitionBy()))
+    shards = sizes.select(F.col("shard").alias("of"), "first", "size", shard_path.alias("shard_path"))
+    path = F.concat("shard_path", _digits(F.col("number") - F.col("first"), F.col("size")))
+    return rows.join(shards, F.col("shard").eqNullSafe(F.col("of"))).select(*leaves.columns, "shard_path", path.alias("path"))
 
 
 @dataclass
