@@ -139,6 +139,15 @@ def test_test_items_are_found_inside_long_documents(spark, none, odd):
     assert decontaminate(odd, benchmark).count() == odd.count()
 
 
+def test_words_that_meet_anyway_remove_nothing(spark):
+    rows = [(i, prose(i, 60)) for i in range(40)] + [(50, prose(50, 60) + " quetzal axolotl narwhal okapi pangolin " + prose(51, 60))]
+    items = spark.createDataFrame([(1, "Light"), (2, "yes"), (3, "green light"), (4, "Quetzal, axolotl, narwhal, okapi, pangolin")], "item_id long, text string")
+    docs = frame(spark, rows).withColumnRenamed("part", "meta.part")
+    assert {r.item_id for r in find_items(docs, items).collect()} >= {1, 4}
+    clean = decontaminate(docs, items)
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(40))
+
+
 def test_short_and_unspaced_items_are_found_inside_documents(spark):
     items = [(1, "Paris"), (2, "green winter river stone"), (3, "水在多少度沸腾?"), (4, "น้ำเดือดที่กี่องศา"), (5, "日本の首都はどこですか。東京ですか。")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

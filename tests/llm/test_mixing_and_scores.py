@@ -48,6 +48,20 @@ def test_mix_meets_its_targets(spark, odd, none):
     assert weighted_mix(odd).count() == odd.count() and repetitions(weighted_mix(none)).count() == 0
 
 
+def test_documents_are_taken_whole(spark):
+    docs = frame(spark, [(i, prose(i, 10 + i % 50), None, f"s{i % 5}") for i in range(400)]).withColumnRenamed("part", "meta.part")
+    rows = weighted_mix(docs).select("source", "mix.*").collect()
+    cut, taken = defaultdict(int), defaultdict(int)
+    for r in rows:
+        cut[r.source] += r.part > 0
+        taken[r.source] += r.taken
+    assert max(cut.values()) == 1
+    assert all(abs(taken[r.source] - r.target) <= 1 for r in rows)
+    again = repetitions(weighted_mix(repetitions(weighted_mix(docs))))
+    assert set(again.columns) == {*docs.columns, "repetition"} - {"mix"}
+    assert again.count() > 0
+
+
 def test_coded_sequence_finds_what_it_holds():
     values = np.unique(np.random.default_rng(3).integers(0, 1 << 40, 5000, np.uint64))
     coded = EliasFano(values, 1 << 40)

@@ -17,6 +17,11 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
+def columns_of(docs: DataFrame) -> list[Column]:
+    """All columns of ``docs``, whatever signs are in their names."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, a null text as the empty one; whatever else the table carries is left behind."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

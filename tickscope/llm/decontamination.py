@@ -10,10 +10,12 @@ shared shingles then decides.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.llm.corpus import fitting, id_and_text, staged, table
+from tickscope.llm.corpus import columns_of, fitting, id_and_text, staged, table
 
 
 #: Scripts written without blanks between words: Thai, Lao, Myanmar, Khmer, the Tai scripts, Chinese and Japanese.
@@ -87,10 +89,35 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, le
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, length: int = 5) -> DataFrame:
-    """``docs`` without the documents in which a benchmark item was found."""
-    found = staged(find_items(docs, benchmark, threshold, length).select("doc_id").distinct(), "contaminated")
-    return docs.join(fitting(found), "doc_id", "left_anti").select(*docs.columns)
+def chance_meetings(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(item_id, words, rarity): how likely an item's words are to stand together by chance.
+
+    ``words`` counts all words of ``docs``, and ``rarity`` is the log10 of the share of places where the item
+    would begin if words followed each other at random, each as often as in ``docs``. Of rows that
+    share an item_id, the likeliest counts.
+    """
+    own = with_words(benchmark.where("item_id is not null and text is not null").select("item_id", "text")).select("item_id", F.xxhash64("words").alias("row"), F.explode("words").alias("word"))
+    own = staged(own, "item_words")
+    spoken = with_words(id_and_text(docs).select("text")).select(F.explode("words").alias("word"))
+    wanted = own.select("word").distinct().withColumn("asked", F.lit(True))
+    counts = staged(spoken.join(fitting(wanted), "word", "left").groupBy(F.when(F.col("asked"), F.col("word")).alias("word")).agg(F.count("*").alias("times")), "word_counts")
+    words = counts.agg(F.sum("times")).first()[0] or 0
+    share = F.log10((F.coalesce("times", F.lit(0)) + 1) / F.lit(words + 1.0))
+    rows = own.join(counts, "word", "left").groupBy("item_id", "row").agg(F.sum(share).alias("rarity"))
+    return rows.groupBy("item_id").agg(F.lit(words).alias("words"), F.max("rarity").alias("rarity"))
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, length: int = 5, chance: float = 0.001) -> DataFrame:
+    """``docs`` without the documents that give a benchmark item away.
+
+    Finding an item is no evidence where its words would meet anyway: a document is only removed for items that
+    ``docs``, with their words in random order, would be expected to hold fewer than ``chance`` times. So answers
+    such as "Yes", and a few common words in a row, remove nothing. Rows without an id, and null and empty texts, stay.
+    """
+    found = staged(find_items(docs, benchmark, threshold, length).select("doc_id", "item_id", "containment"), "found_items")
+    telling = F.log10(F.col("words") + 1) + F.col("containment") * F.col("rarity") < math.log10(chance)
+    contaminated = staged(found.join(fitting(chance_meetings(docs, benchmark)), "item_id").where(telling).select("doc_id").distinct(), "contaminated")
+    return docs.join(fitting(contaminated), "doc_id", "left_anti").select(*columns_of(docs))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickscope.llm.corpus import fitting, staged, table
+from tickscope.llm.corpus import columns_of, fitting, staged, table, with_sum_before
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,53 +42,83 @@ def source_targets(sources: DataFrame, total: float, max_epochs: float) -> DataF
     return sources.withColumn("target", F.least(full, weight * F.lit(level)) if free else full)
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame:
+def document_sizes(docs: DataFrame, seed: int) -> DataFrame:
+    """(source, turn, size, copies): the words of the documents, in the random order in which they are repeated.
+
+    ``turn`` follows from ``seed``, ``doc_id`` and the text, so only repeated rows share one.
+    """
+    sizes = docs.select("source", random_turn(F.col("doc_id"), F.col("text"), seed).alias("turn"), word_count(F.col("text")).alias("size"))
+    return staged(sizes.groupBy("source", "turn").agg(F.sum("size").alias("size"), F.count("*").alias("copies")), "document_sizes")
+
+
+def random_turn(doc_id: Column, text: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), doc_id, text)
+
+
+def last_turns(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` as (of, source_size, target, whole, last, left): how far a source's last, incomplete repetition goes.
+
+    It takes the documents before turn ``last`` whole, and of those at it ``left`` words each.
+    """
+    epochs = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(F.lit(0.0))
+    goals = fitting(targets.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target", F.floor(epochs).alias("whole")))
+    places = staged(with_sum_before(sizes, ["source", "turn"], F.col("size"), "before"), "document_places")
+    starts = places.groupBy("source").agg(F.min("before").alias("start")).withColumnRenamed("source", "started")
+    of_source = places.join(goals, F.col("source").eqNullSafe(F.col("of"))).join(fitting(starts), F.col("source").eqNullSafe(F.col("started")))
+    wanted = F.round(F.col("target") - F.col("whole") * F.col("source_size")) - (F.col("before") - F.col("start"))
+    cut = of_source.where((wanted > 0) & (wanted <= F.col("size"))).select(F.col("source").alias("cut"), F.col("turn").alias("last"), F.round(wanted / F.col("copies")).cast("long").alias("left"))
+    return goals.join(cut, F.col("of").eqNullSafe(F.col("cut")), "left").drop("cut")
+
+
+def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 7, sizes: DataFrame | None = None) -> DataFrame:
     """Decide how often each document is taken, as a column ``mix`` beside those of ``docs``.
 
-    ``targets`` has (source, size, target). ``mix`` holds the document's ``size`` in words, its
-    source's ``source_size`` and ``target``, the ``whole`` repetitions, the ``part`` (words of one
-    more, incomplete repetition, which begins at word ``part_start``) and ``taken``, all words
-    together. Every document of a source is taken equally often, so the source meets its target
-    to within one word a document; which way that word falls and where the part begins follow
-    from ``seed`` and ``doc_id``.
+    ``targets`` has (source, size, target), and ``sizes`` may be given if ``document_sizes`` are known. Every
+    document of a source is taken as many whole times as its target allows. The rest of the target is met by
+    taking documents once more, in a random order that ``seed`` fixes; only the last of them may be cut.
+    ``mix`` holds the document's ``size`` in words, its source's ``source_size`` and ``target``, the ``whole``
+    repetitions, the ``part`` (words of one more, cut repetition, which begins at word ``part_start``) and
+    ``taken``, all words together.
 
-    Null is a source like any other, a source without a target gives nothing, a null or empty text
-    gives no words, and repeated rows are taken alike. A column named ``mix`` is replaced.
+    Null is a source like any other, a source without a target gives nothing, and a null or empty text
+    gives no words. Repeated rows are taken alike, so they are cut alike. A column named ``mix`` is replaced.
     """
-    per_source = fitting(targets.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target"))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), word_count(F.col("text")).alias("size"))
-    chance = lambda salt: F.pmod(F.xxhash64("doc.doc_id", F.lit(seed + salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    whole = F.floor(epochs)
-    part = F.least("size", F.floor((epochs - whole) * F.col("size") + chance(0)))
-    start = F.floor(chance(1) * (F.col("size") - part + 1))
+    goals = fitting(staged(last_turns(sizes or document_sizes(docs, seed), targets), "last_turns"))
+    doc_id, text = F.col("doc_id"), F.col("text")
+    rows = docs.select(F.struct(*columns_of(docs)).alias("doc"), word_count(text).alias("size"), random_turn(doc_id, text, seed).alias("turn"))
+    whole = F.coalesce(F.col("whole") + F.when(F.col("turn") < F.col("last"), 1).otherwise(0), F.lit(0))
+    part = F.when(F.col("turn") == F.col("last"), F.least("size", "left")).otherwise(F.lit(0))
+    # A document that is taken to its end is taken whole.
+    whole, part = whole + F.when((part > 0) & (part == F.col("size")), 1).otherwise(0), F.when(part < F.col("size"), part).otherwise(F.lit(0))
+    start = F.floor(F.pmod(F.xxhash64("turn"), F.lit(1 << 30)) / F.lit(float(1 << 30)) * (F.col("size") - part + 1))
     mix = F.struct("size", "source_size", "target", whole.alias("whole"), part.alias("part"), start.alias("part_start"), (whole * F.col("size") + part).alias("taken"))
-    joined = rows.join(per_source, F.col("doc.source").eqNullSafe(F.col("of")), "left")
+    joined = rows.join(goals, F.col("doc.source").eqNullSafe(F.col("of")), "left")
     return joined.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "mix"], mix.alias("mix"))
 
 
 def repetitions(mixed: DataFrame) -> DataFrame:
     """The mix itself: a row for each repetition of each document, numbered in ``repetition`` from 1.
 
-    The last one of a document may be a part of its text, cut between words; ``n_chars`` follows
-    where there is such a column.
+    A cut document gives a part of its text, from word to word; ``n_chars`` follows where there is such
+    a column. A column named ``repetition`` is replaced, so a mix can be mixed again.
     """
     number = F.explode(F.sequence(F.lit(1), (F.col("mix.whole") + F.when(F.col("mix.part") > 0, 1).otherwise(0)).cast("int")))
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(F.slice(words, (F.col("mix.part_start") + 1).cast("int"), F.col("mix.part").cast("int")), "")
-    rows = mixed.where("mix.taken > 0").select("*", number.alias("repetition")).withColumn("text", F.when(F.col("repetition") > F.col("mix.whole"), part).otherwise(F.col("text")))
+    rows = mixed.drop("repetition").where("mix.taken > 0").withColumn("repetition", number).withColumn("text", F.when(F.col("repetition") > F.col("mix.whole"), part).otherwise(F.col("text")))
     if "n_chars" in mixed.columns:
         rows = rows.withColumn("n_chars", F.when(F.col("repetition") > F.col("mix.whole"), F.char_length("text")).otherwise(F.col("n_chars")))
     return rows.drop("mix")
 
 
-def weighted_mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
+def weighted_mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, max_epochs: float = 2.0, seed: int = 7) -> DataFrame:
     """Mix ``share`` times all words of ``docs``, giving the sources in order of name the ``weights`` in turn, null last."""
-    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("size"))
+    measured = document_sizes(docs, seed)
+    sizes = measured.groupBy("source").agg(F.sum("size").alias("size"))
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)  # one row a source
     sources = staged(sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int"))), "sources")
     total = share * (sources.agg(F.sum("size")).first()[0] or 0)
-    return mix_sources(docs, source_targets(sources, total, max_epochs))
+    return mix_sources(docs, source_targets(sources, total, max_epochs), seed, measured)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.llm.components import connected_components
-from tickscope.llm.corpus import fitting, id_and_text, staged, table
+from tickscope.llm.corpus import columns_of, fitting, id_and_text, staged, table
 
 BLOCK = 2048  # fingerprints of one list that are compared in one go
 
@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with the document of smallest id from each near-duplicate group; rows without an id stay."""
     others = staged(near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates")
-    return docs.join(fitting(others), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(fitting(others), "doc_id", "left_anti").select(*columns_of(docs))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
