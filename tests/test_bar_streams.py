@@ -41,7 +41,7 @@ def test_a_stop_while_publishing_loses_no_bar(spark, tmp_path):
     put = lambda batch_id, *rows: update_trade_bars(spark.createDataFrame(list(rows), TRADE_SCHEMA), batch_id, str(table))
     put(0, trade(0, 1), trade(1, 1), trade(0, 1, "B"))
     put(1, trade(1, 2))
-    shutil.rmtree(table / "session=2019-11-01" / "symbol=0700")  # as a run leaves it that stops while publishing
+    shutil.rmtree(table / "session=2019-11-01" / "series=symbol 0700")  # as a run leaves it that stops while publishing
     put(1, trade(1, 2))
     assert counts(spark, table) == [("0700", 0, 1), ("0700", 1, 2), ("B", 0, 1)]
 

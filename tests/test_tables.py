@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from test_operators import FILE, QUOTE_SCHEMA, quotes, trades
-from tickscope.operators.bars import QUOTE_BAR_FIELDS, quote_bars
-from tickscope.plans.incremental import BAR_KEYS, BAR_PARTITIONS, merge_late_ticks, rebuild_session, upsert_bars
+from tickscope.operators.bars import QUOTE_BAR_FIELDS, quote_bars, trade_bars
+from tickscope.plans.incremental import BAR_KEYS, BAR_PARTITIONS, merge_late_ticks, rebuild_session, upsert_bars, with_series_folder
 from tickscope.plans.ingest import ingest_quotes, ingest_tick_files
 from tickscope.plans.market import build_features
 from tickscope.sources.datasets import is_committed, read_as, write_dataset
 from tickscope.sources.ticks import read_tick_csv
+from tickscope.streaming.bars import update_quote_bars
+from tickscope.streaming.features import feature_sink, tagged_ticks
 
 COLUMNS = BAR_KEYS + QUOTE_BAR_FIELDS
 
@@ -21,7 +23,7 @@ COLUMNS = BAR_KEYS + QUOTE_BAR_FIELDS
 def bars(spark, rows):
     """rows: (symbol, day of March 2026, second, mid)."""
     data = [(s, dt.date(2026, 3, d), dt.datetime(2026, 3, d, 0, 0, sec), float(m), *[1.0] * 5) for s, d, sec, m in rows]
-    return spark.createDataFrame(data, "symbol string, session date, ts timestamp, " + ", ".join(f"{c} double" for c in QUOTE_BAR_FIELDS))
+    return with_series_folder(spark.createDataFrame(data, "symbol string, session date, ts timestamp, " + ", ".join(f"{c} double" for c in QUOTE_BAR_FIELDS)))
 
 
 def mids(df):
@@ -85,6 +87,23 @@ def test_late_ticks_merge_to_the_bars_of_all_ticks(spark, tmp_path):
     assert [(r.symbol, r.best_bid) for r in merged.orderBy("ts").collect()] == [("0700", b) for b in (93.0, 96.0, 99.0, 101.0)]
 
 
+def test_late_ticks_without_a_symbol_lose_no_bar(spark, tmp_path):
+    """Files named without a symbol give bars of a missing symbol; an empty symbol is another one."""
+    unnamed = quotes(spark, [(i * 400_000, 90 + i, 110, 1, 1) for i in range(12)]).withColumns({"symbol": F.lit(None).cast("string"), "source_file": F.lit("x")})
+    q = unnamed.union(unnamed.withColumn("symbol", F.lit(""))).union(unnamed.withColumn("symbol", F.lit("A B%")))
+    t = trades(spark, [(i * 400_000, "buy", 100 + i, 1) for i in range(12)]).withColumns({"symbol": F.lit(None).cast("string"), "source_file": F.lit("x")})
+    cutoff = int(q.agg(F.percentile("local_timestamp", 0.5)).first()[0])
+    row = lambda df: sorted(((r.symbol is None, r.symbol or "", *map(str, r[1:])) for r in df.collect()))
+    assert row(merge_late_ticks(q, t, cutoff, str(tmp_path))) == row(quote_bars(q).select(*COLUMNS))
+    want = trade_bars(t)
+    assert row(read_as(want, str(tmp_path / "trade_bars"))) == row(want)
+    for batch, late in enumerate([False, True]):  # the same by a stream
+        update_quote_bars(q.where((F.col("local_timestamp") > cutoff) == late), batch, str(tmp_path / "stream"))
+        feature_sink(str(tmp_path / "work"))(tagged_ticks(q, t).where((F.col("local_timestamp") > cutoff) == late), batch)
+    assert row(spark.read.parquet(str(tmp_path / "stream")).select(*COLUMNS)) == row(quote_bars(q).select(*COLUMNS))
+    assert spark.read.parquet(str(tmp_path / "work" / "features")).count() == quote_bars(q).count()
+
+
 def test_rebuilding_a_session_leaves_the_others(spark, tmp_path):
     day = 86_400_000_000
     q, t = quotes(spark, [(0, 99, 101, 1, 1), (day, 199, 201, 1, 1)]), trades(spark, [(0, "buy", 100, 1)])

@@ -4,7 +4,7 @@
 ticks arriving later are merged in by (symbol, session, ts). Only bars that
 received a late tick are recomputed, from all ticks of those bars, so the
 merged table equals a full rebuild exactly (same aggregation, same inputs).
-Bar tables are partitioned by session and symbol, and only the partitions
+Bar tables are partitioned by session and series, and only the partitions
 holding touched bars are rewritten.
 
 ``rebuild_session``: recompute one session's features from all of its ticks
@@ -22,11 +22,19 @@ from pyspark.sql import functions as F
 from tickscope.functions.columns import MICROS_PER_DAY, bar_start
 from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
 from tickscope.plans.market import build_features
-from tickscope.sources.datasets import is_committed, read_as, stage, write_dataset
+from tickscope.sources.datasets import is_committed, matching, read_as, stage, write_dataset
 from tickscope.sources.ticks import with_series
 
 BAR_KEYS = ["symbol", "session", "ts"]
-BAR_PARTITIONS = ["session", "symbol"]
+BAR_PARTITIONS = ["session", "series"]
+
+
+def with_series_folder(rows: DataFrame) -> DataFrame:
+    """Add ``series``, which names the folder of a row's symbol.
+
+    The symbol stays a column beside it: as the name of a folder, an empty symbol reads back as a missing one.
+    """
+    return rows.withColumn("series", F.coalesce(F.concat(F.lit("symbol "), "symbol"), F.lit("no symbol")))
 
 
 def touched_bars(late_ticks: DataFrame) -> DataFrame:
@@ -37,7 +45,7 @@ def touched_bars(late_ticks: DataFrame) -> DataFrame:
 def ticks_of(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """Those of ``ticks`` that belong to ``bars``."""
     keyed = with_series(ticks).withColumn("_ts", bar_start("timestamp", 1))
-    hit = keyed.join(bars.withColumnRenamed("ts", "_ts"), ["symbol", "session", "_ts"], "left_semi")
+    hit = matching(keyed, bars.withColumnRenamed("ts", "_ts"), ["symbol", "session", "_ts"])
     return hit.select(*ticks.columns)
 
 
@@ -58,15 +66,15 @@ def upsert(table_path: str, updates: DataFrame, keys: Sequence[str], partitions:
             # Stated values keep the scan to their folders.
             values = [r[0] for r in updates.select(partitions[0]).distinct().collect()]
             current = read_as(updates, table_path).where(F.col(partitions[0]).isin(values))
-            in_parts = current.join(updates.select(*partitions).distinct(), partitions, "left_semi")
-            merged = in_parts.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+            in_parts = matching(current, updates.select(*partitions).distinct(), partitions)
+            merged = matching(in_parts, updates, keys, "left_anti").unionByName(updates)
         write_dataset(merged.repartition(*partitions), merged_path, partitions)
     write_dataset(read_as(updates, merged_path).repartition(*partitions), table_path, partitions, if_exists="partitions")
 
 
 def upsert_bars(table_path: str, updates: DataFrame, columns: list[str], staging_path: str) -> None:
     """Replace the rows of ``updates`` (by symbol, session, ts) in the bar table at ``table_path``."""
-    upsert(table_path, updates.select(*columns), BAR_KEYS, BAR_PARTITIONS, staging_path)
+    upsert(table_path, with_series_folder(updates.select(*columns)), BAR_KEYS, BAR_PARTITIONS, staging_path)
 
 
 def merge_late_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame, cutoff_us: int, work: str) -> DataFrame:
@@ -76,8 +84,8 @@ def merge_late_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame, cutoff_us:
     q_cols = BAR_KEYS + QUOTE_BAR_FIELDS
     t_cols = BAR_KEYS + TRADE_BAR_FIELDS
     qpath, tpath = f"{work}/quote_bars", f"{work}/trade_bars"
-    write_dataset(quote_bars(quote_ticks.where(F.col("local_timestamp") <= cutoff)).select(*q_cols), qpath, BAR_PARTITIONS)
-    write_dataset(trade_bars(trade_ticks.where(F.col("local_timestamp") <= cutoff)).select(*t_cols), tpath, BAR_PARTITIONS)
+    write_dataset(with_series_folder(quote_bars(quote_ticks.where(F.col("local_timestamp") <= cutoff)).select(*q_cols)), qpath, BAR_PARTITIONS)
+    write_dataset(with_series_folder(trade_bars(trade_ticks.where(F.col("local_timestamp") <= cutoff)).select(*t_cols)), tpath, BAR_PARTITIONS)
 
     late_q = touched_bars(quote_ticks.where(F.col("local_timestamp") > cutoff))
     late_t = touched_bars(trade_ticks.where(F.col("local_timestamp") > cutoff))

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 COMPLETE = "_COMPLETE"
@@ -117,6 +118,12 @@ def read_as(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def matching(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows of ``left`` whose ``keys`` are in ``right`` (``left_anti``: are not); a missing value equals a missing value."""
+    there = right.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return left.join(there, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], how)
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Write a headed CSV report (one folder of part files)."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -13,12 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS
 from tickscope.operators.features import features
-from tickscope.plans.incremental import BAR_PARTITIONS
-from tickscope.sources.datasets import is_committed, write_dataset
+from tickscope.plans.incremental import BAR_PARTITIONS, with_series_folder
+from tickscope.sources.datasets import is_committed, matching, write_dataset
 from tickscope.sources.ticks import QUOTE_COLUMNS, TRADE_COLUMNS, with_series
 from tickscope.streaming.bars import update_quote_bars, update_trade_bars
 
-# Given explicitly, since a symbol such as 0700 in a folder name would otherwise be read as a number.
 _KEYS = "symbol string, session date, ts timestamp, "
 QUOTE_BARS = _KEYS + ", ".join(f"{c} double" for c in QUOTE_BAR_FIELDS)
 TRADE_BARS = _KEYS + ", ".join(f"{c} {'long' if c == 'n_trades' else 'double'}" for c in TRADE_BAR_FIELDS)
@@ -44,14 +43,14 @@ def feature_sink(work: str):
         if not is_committed(spark, quotes):
             return
         series = with_series(new[0].select("source_file", "symbol", "timestamp").union(new[1].select("source_file", "symbol", "timestamp")))
-        series = series.select(*BAR_PARTITIONS).distinct()
+        series = series.select("symbol", "session").distinct()
         days = [r.session for r in series.select("session").distinct().collect()]
 
         def bars(path: str, schema: str) -> DataFrame:
             stored = spark.read.schema(schema).parquet(path) if is_committed(spark, path) else spark.createDataFrame([], schema)
-            return stored.where(F.col("session").isin(days)).join(series, BAR_PARTITIONS, "left_semi")
+            return matching(stored.where(F.col("session").isin(days)), series, ["symbol", "session"])
 
-        write_dataset(features(bars(quotes, QUOTE_BARS), bars(trades, TRADE_BARS)), f"{work}/features", BAR_PARTITIONS, if_exists="partitions")
+        write_dataset(with_series_folder(features(bars(quotes, QUOTE_BARS), bars(trades, TRADE_BARS))), f"{work}/features", BAR_PARTITIONS, if_exists="partitions")
 
     return sink
 
