@@ -3,6 +3,7 @@
 import os
 import re
 
+from tickscope.operators.bars import trade_bars
 from tickscope.operators.factor import FACTOR_INPUTS, complete_rows, fit_factor_wide
 from tickscope.operators.replay import replay_orders
 from tickscope.plans.market import build_features
@@ -45,6 +46,12 @@ def test_feature_plan_reads_only_needed_columns(spark, data_root):
         assert "exchange" not in cols and "side" not in cols and "timestamp" in cols
 
 
+def test_raw_trades_move_once_for_one_second_bars(spark, data_root):
+    trades = read_table(spark, os.path.join(data_root, "sf0.001"), "trade_ticks")
+    assert len(re.findall("Exchange", plan(trade_bars(trades)))) == 1
+    assert len(exchanges(plan(trade_bars(trades, 60)))) == 2  # the second one moves sums
+
+
 def test_feature_plan_runs_no_python(spark, data_root):
     assert not PYTHON_NODES.search(plan(features(spark, data_root)))
 
@@ -65,4 +72,4 @@ def test_python_only_in_factor_solve_and_replay(spark, data_root):
     )
     replay = plan(replay_orders(slices, policies))
     assert "FlatMapGroupsInPandas" in replay
-    assert ["order_id", "mode"] in exchanges(replay)
+    assert exchanges(replay) == [["order_id"]]  # however many policies there are

@@ -67,6 +67,11 @@ def trade_bar_aggregates() -> list:
     ]
 
 
+def bars_of_trades(trades: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Trade bars of ``trades`` that are known to be distinct and have their series keys and bar (``ts``)."""
+    return trades.groupBy(*keys, "ts").agg(*trade_bar_aggregates())
+
+
 def trade_bars(trade_ticks: DataFrame, bar_seconds: int = 1, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per series and bar: trade count, total/buy/sell/signed volume and VWAP.
 
@@ -76,9 +81,13 @@ def trade_bars(trade_ticks: DataFrame, bar_seconds: int = 1, keys: Sequence[str]
     sum(price * amount) over priced rows divided by the bar volume, NULL at
     zero volume.
 
-    De-duplication spreads the rows by all their columns, and bars are summed
-    up before they move, so a busy symbol's hour never meets in one task.
+    Copies share their second, so trades are dealt out by series and second. That
+    is all one-second bars need; wider bars are summed up before they move on, so
+    a busy symbol's hour never meets in one task.
     """
-    keys = list(keys)
     t = with_series(trade_ticks).withColumn("ts", bar_start("timestamp", bar_seconds))
-    return t.dropDuplicates().groupBy(*keys, "ts").agg(*trade_bar_aggregates())
+    second = "ts"
+    if bar_seconds != 1:
+        second = "second"
+        t = t.withColumn(second, bar_start("timestamp", 1))
+    return bars_of_trades(t.repartition(*keys, second).dropDuplicates(), keys)
