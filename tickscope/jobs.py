@@ -24,6 +24,7 @@ from tickscope.operators.factor import factor_stability as factor_stability_op
 from tickscope.operators.features import spread_profile as spread_profile_op
 from tickscope.operators.replay import POLICY_COLUMNS, fill_fraction_policies, scaled_policies, with_slice_regime
 from tickscope.operators.stats import approx_group_quantiles, first_rows, group_quantiles
+from tickscope.plans import database as market_db
 from tickscope.plans import incremental, ingest, market_tables, study
 from tickscope.plans.market import build_features as build_features_plan
 from tickscope.sources.datasets import run_dir, stage, write_dataset, write_report
@@ -233,6 +234,12 @@ def update_market_tables(spark: SparkSession, data_dir: str, target: str | None
     )
 
 
+def market_database(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load all ticks and every derived table into one database, to be queried by name; returns what it holds."""
+    name = market_db.load_market(*_ticks(spark, data_dir), database)
+    return market_db.describe_market(spark.newSession(), name)
+
+
 # ---------------------------------------------------------------- factor
 
 

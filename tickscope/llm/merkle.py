@@ -21,13 +21,23 @@ from tickscope.sources.datasets import run_dir
 FAN_OUT = 8
 #: Requests descend together until this many digits of their paths are left: at most FAN_OUT ** TOGETHER a row.
 TOGETHER = 4
+DIGEST = 32
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
+def hashed(text: Column) -> Column:
+    """SHA-256 as 32 bytes. Digests are kept as bytes and hashed together as the hex text of ``in_hex``."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def in_hex(digests: str | Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
 def row_digest(*fields: str | Column) -> Column:
-    """SHA-256 in hex of the fields: each its length in bytes, a colon and the value, or a dash where it is null."""
+    """The digest of the fields: each its length in bytes, a colon and the value, or a dash where it is null."""
     written = [(F.col(f) if isinstance(f, str) else f).cast("string") for f in fields]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(w).cast("string"), F.lit(":"), w), F.lit("-")) for w in written]), 256)
+    return hashed(F.concat(*[F.coalesce(F.concat(F.octet_length(w).cast("string"), F.lit(":"), w), F.lit("-")) for w in written]))
 
 
 def _digits(number: Column, count: Column) -> Column:
@@ -54,10 +64,10 @@ def placed(leaves: DataFrame) -> DataFrame:
 class Manifest:
     """``root`` vouches for all ``leaves`` (with their ``path``); it is None where there are none.
 
-    ``records`` (digest, children, depth) lead from the root down. ``shards`` (path, subroot) are the roots of the shards.
+    ``records`` (digest, children, depth) lead from the root down; ``children`` are digests run together. ``shards`` (path, subroot) are the roots of the shards.
     """
 
-    root: str | None
+    root: bytes | None
     leaves: DataFrame
     records: DataFrame
     shards: DataFrame
@@ -71,7 +81,7 @@ def build_manifest(leaves: DataFrame) -> Manifest:
     spark = leaves.sparkSession
     rows = staged(placed(leaves), "manifest_paths")
     lengths = {r.n: r.shard for r in rows.select(F.length("path").alias("n"), F.length("shard_path").alias("shard")).distinct().collect()}
-    folder, layout = run_dir(spark, "manifest"), "path string, digest string, children array<string>"
+    folder, layout = run_dir(spark, "manifest"), "path string, digest binary, children binary"
     nodes = spark.createDataFrame([], layout)
     subroots = None
     for depth in range(max(lengths, default=-1), -1, -1):
@@ -83,14 +93,14 @@ def build_manifest(leaves: DataFrame) -> Manifest:
             subroots = here.select("path", F.col("digest").alias("subroot"))
         if depth == 0:
             break
-        run = F.array_sort(F.collect_list(F.struct(F.right("path", F.lit(1)).alias("digit"), "digest")))["digest"]
-        parents = here.groupBy(F.left("path", F.lit(depth - 1)).alias("path")).agg(run.alias("children"))
-        made = parents.select("path", F.sha2(F.array_join("children", ""), 256).alias("digest"), "children")
+        run = F.array_sort(F.collect_list(F.struct(F.right("path", F.lit(1)).alias("digit"), "digest")))
+        parents = here.groupBy(F.left("path", F.lit(depth - 1)).alias("path")).agg(F.array_join(F.transform(run, lambda n: in_hex(n["digest"])), "").alias("children"))
+        made = parents.select("path", hashed(F.col("children")).alias("digest"), F.unhex("children").alias("children"))
         made.write.parquet(f"{folder}/depth={depth - 1}")
         nodes = spark.read.schema(layout).parquet(f"{folder}/depth={depth - 1}")
     if subroots is None:
-        return Manifest(None, rows, spark.createDataFrame([], f"{layout}, depth int"), spark.createDataFrame([], "path string, subroot string"))
-    root = here.first().digest
+        return Manifest(None, rows, spark.createDataFrame([], f"{layout}, depth int"), spark.createDataFrame([], "path string, subroot binary"))
+    root = bytes(here.first().digest)
     records = spark.read.schema(f"{layout}, depth int").parquet(folder) if max(lengths) else spark.createDataFrame([], f"{layout}, depth int")
     return Manifest(root, rows, records, subroots)
 
@@ -103,7 +113,7 @@ def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     together and part where their paths do, so no record is asked for more often than it has to be.
     """
     requests = requests.select(F.struct(*requests.columns).alias("asked"))
-    step = "array<struct<before: string, after: string>>"
+    step = "array<struct<before: binary, after: binary>>"
     found = []
     for length in [r.n for r in requests.select(F.length("asked.path").alias("n")).distinct().orderBy("n").collect()]:
         alike = requests.where(F.length("asked.path") == length)
@@ -114,12 +124,10 @@ def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
             parted = at.select("*", F.explode(F.array_distinct(F.transform("asked", digit))).alias("turn"))
             # Equal parts of a dataset have equal records.
             records = manifest.records.where(F.col("depth") == depth).select(F.col("digest").alias("at"), "children").dropDuplicates(["at"])
-            beside = F.struct(
-                F.array_join(F.slice("children", F.lit(1), F.col("turn")), "").alias("before"),
-                F.array_join(F.slice("children", F.col("turn") + 2, F.lit(FAN_OUT)), "").alias("after"),
-            )
+            child = F.col("turn") * DIGEST + 1
+            beside = F.struct(F.substring("children", F.lit(1), child - 1).alias("before"), F.substring("children", child + DIGEST, F.length("children")).alias("after"))
             at = parted.join(records, "at").select(
-                F.filter("asked", lambda a: digit(a) == F.col("turn")).alias("asked"), F.get("children", F.col("turn")).alias("at"), F.array_append("way", beside).alias("way")
+                F.filter("asked", lambda a: digit(a) == F.col("turn")).alias("asked"), F.substring("children", child, F.lit(DIGEST)).alias("at"), F.array_append("way", beside).alias("way")
             )
         found.append(at.select(F.explode("asked").alias("asked"), F.reverse("way").alias("proof")))
     every = found[0] if found else requests.withColumn("proof", F.array().cast(step))
@@ -130,14 +138,14 @@ def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
 
 def folded(leaf: Column, proof: Column) -> Column:
     """The root that follows from a leaf's digest and its proof."""
-    return F.aggregate(proof, leaf, lambda below, step: F.sha2(F.concat(step["before"], below, step["after"]), 256))
+    return F.aggregate(proof, leaf, lambda below, step: hashed(in_hex(F.concat(step["before"], below, step["after"]))))
 
 
 def verify_received(docs: DataFrame) -> DataFrame:
     """Whether each document's text arrived as it was stored, judged by the root of the stored documents alone.
 
     ``docs`` has the stored FIELDS and ``received``, the text as a reader got it. Returns, for each row, the
-    digest of the stored ``leaf``, its shard's ``subroot``, the ``root``, ``proof_sha256`` (a digest of its
+    digest of the stored ``leaf``, its shard's ``subroot``, the ``root`` (all in hex), ``proof_sha256`` (a digest of its
     proof), the ``folded_root`` that follows from what was received, and ``verified``. Languages are the
     shards. Null and empty values differ from each other; repeated rows are proven one by one.
     """
@@ -145,7 +153,9 @@ def verify_received(docs: DataFrame) -> DataFrame:
     manifest = build_manifest(stored)
     proven = proofs(manifest, manifest.leaves.select("path", "shard_path", "id", "leaf", "got"))
     subroots = manifest.shards.withColumnRenamed("path", "shard_path")
-    passed = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
-    return proven.join(subroots, "shard_path").select(
-        F.col("id").alias("doc_id"), "leaf", "subroot", F.lit(manifest.root).alias("root"), F.sha2(passed, 256).alias("proof_sha256"), folded(F.col("got"), F.col("proof")).alias("folded_root")
-    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+    passed = F.array_join(F.transform("proof", lambda step: in_hex(F.concat(step["before"], step["after"]))), "")
+    told = proven.join(subroots, "shard_path").select(
+        F.col("id").alias("doc_id"), in_hex("leaf").alias("leaf"), in_hex("subroot").alias("subroot"), in_hex(F.lit(manifest.root)).alias("root"),
+        F.sha2(passed, 256).alias("proof_sha256"), in_hex(folded(F.col("got"), F.col("proof"))).alias("folded_root"),
+    )
+    return told.withColumn("verified", F.col("folded_root") == F.col("root"))
