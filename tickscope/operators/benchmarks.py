@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.columns import MICROS_PER_SECOND, midpoint, ratio
 from tickscope.operators.live_quotes import live_quotes
 from tickscope.operators.ticks import distinct_trades
+from tickscope.operators.totals import interval_sums
 from tickscope.sources.ticks import with_series
 
-MINUTE_US = 60 * MICROS_PER_SECOND
-
-
-def _minute(us: Column) -> Column:
-    return F.floor(us / MINUTE_US)
-
 
 def benchmark_costs(summary: DataFrame, orders: DataFrame, quote_ticks: DataFrame, trade_ticks: DataFrame) -> DataFrame:
     """Per recorded order and mode: cost against the arrival price and the market's VWAP, and the share of volume taken.
@@ -25,11 +20,8 @@ def benchmark_costs(summary: DataFrame, orders: DataFrame, quote_ticks: DataFram
     terms = orders.join(summary.select("order_id").distinct(), "order_id", "left_semi").select("order_id", "symbol", "horizon", F.unix_micros("start_ts").alias("at"))
     arrival = live_quotes(terms, quote_ticks, keys=["symbol"]).select("order_id", midpoint("live.bid_price", "live.ask_price").alias("arrival_mid"))
     until = F.col("at") + F.col("horizon").cast("long") * MICROS_PER_SECOND
-    # Orders meet trades minute by minute.
-    working = terms.where("horizon > 0").select("order_id", "symbol", "at", until.alias("until"), F.explode(F.sequence(_minute(F.col("at")), _minute(until))).alias("minute"))
-    trades = with_series(distinct_trades(trade_ticks)).where("price is not null").select("symbol", "timestamp", "price", "amount", _minute(F.col("timestamp")).alias("minute"))
-    during = working.join(trades, ["symbol", "minute"]).where("timestamp >= at and timestamp < until")
-    market = during.groupBy("order_id").agg(F.sum("amount").alias("market_volume"), F.sum(F.col("price") * F.col("amount")).alias("paid"))
+    trades = with_series(distinct_trades(trade_ticks)).where("price is not null").select("symbol", F.col("timestamp").alias("at"), F.col("amount").alias("market_volume"), (F.col("price") * F.col("amount")).alias("paid"))
+    market = interval_sums(terms.select("order_id", "symbol", F.col("at").alias("since"), until.alias("until")), trades, ["symbol"], ["market_volume", "paid"], "order_id")
     volume = F.coalesce("market_volume", F.lit(0.0))
     vwap = ratio("paid", volume)
     return summary.join(terms.select("order_id", "symbol"), "order_id", "left").join(arrival, "order_id", "left").join(market, "order_id", "left").select(
@@ -49,8 +41,11 @@ def vwap_schedule(orders: DataFrame, bars: DataFrame) -> DataFrame:
     first = F.ceil(F.unix_micros("start_ts") / MICROS_PER_SECOND)
     steps = orders.select("order_id", "symbol", "session", "order_qty", "horizon", first.alias("first"), F.explode(F.sequence(F.lit(1), F.col("horizon"))).alias("step"))
     steps = steps.withColumn("ts", F.timestamp_seconds(F.col("first") + F.col("step") - 1)).withColumn("minute", of_day(F.col("ts")))
-    asked = steps.select("symbol", "session", "minute").distinct()
-    usual = asked.join(traded, ["symbol", "minute"]).where("day < session").groupBy("symbol", "session", "minute").agg(F.sum("volume").alias("weight"))
+    # A running sum over the days; an order's day may have no trades of its own.
+    asked = steps.select("symbol", F.col("session").alias("day"), "minute", F.lit(0.0).alias("volume")).distinct()
+    days = traded.unionByName(asked).groupBy("symbol", "minute", "day").agg(F.sum("volume").alias("volume"))
+    earlier = Window.partitionBy("symbol", "minute").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    usual = days.select("symbol", F.col("day").alias("session"), "minute", F.sum("volume").over(earlier).alias("weight"))
     w = Window.partitionBy("order_id")
     so_far = F.sum("weight").over(w.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     weighted = steps.join(usual, ["symbol", "session", "minute"], "left").fillna(0.0, ["weight"]).withColumns({"done": so_far, "left": F.sum("weight").over(w)})

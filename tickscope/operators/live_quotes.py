@@ -11,8 +11,8 @@ from tickscope.functions.columns import MICROS_PER_SECOND, midpoint, ratio, utc_
 from tickscope.operators.ticks import distinct_trades
 from tickscope.sources.ticks import with_series
 
-# Moments and quotes meet in stretches of an hour, so that a busy instrument is spread over many tasks.
-STRETCH_US = 3600 * MICROS_PER_SECOND
+# Moments and quotes meet in stretches of a minute, so that a busy instrument is spread over many tasks.
+STRETCH_US = 60 * MICROS_PER_SECOND
 VENUE_KEYS = ("exchange", "symbol")
 
 
@@ -33,7 +33,7 @@ def live_quotes(moments: DataFrame, quote_ticks: DataFrame, keys: Sequence[str]
 
     last = quotes.groupBy(*keys, "stretch").agg(F.max("quote").alias("last"))
     stretches = last.unionByName(asked.select(*keys, "stretch").distinct(), allowMissingColumns=True).groupBy(*keys, "stretch").agg(F.max("last").alias("last"))
-    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # one row an hour
+    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # one row a minute
     handed_on = stretches.select(*keys, "stretch", F.last("last", ignorenulls=True).over(earlier).alias("handed_on"))
 
     both = quotes.unionByName(asked, allowMissingColumns=True)
@@ -69,14 +69,14 @@ def trade_impact(trade_ticks: DataFrame, quote_ticks: DataFrame, horizons: Seque
     Amount-weighted basis points over trades of a known side, positive when the price moves with the trade.
     """
     side = F.when(F.col("side") == "buy", 1).when(F.col("side") == "sell", -1)
-    t = with_series(distinct_trades(trade_ticks)).where("price is not null and amount > 0")
-    t = t.select(*VENUE_KEYS, utc_session("timestamp").alias("session"), side.alias("way"), "price", "amount", "timestamp").where("way is not null")
-    t = t.withColumn("id", F.monotonically_increasing_id())
+    # Every trade has a number of its own that a repeated task gives it again.
+    t = with_series(distinct_trades(trade_ticks).withColumn("trade", F.xxhash64(*trade_ticks.columns))).where("price is not null and amount > 0")
+    t = t.select(*VENUE_KEYS, utc_session("timestamp").alias("session"), side.alias("way"), "price", "amount", "timestamp", "trade").where("way is not null")
     # The quote strictly before a trade is the one live a microsecond earlier.
     when = F.array(F.col("timestamp") - 1, *[F.col("timestamp") + int(h) * MICROS_PER_SECOND for h in horizons])
     at = live_quotes(t.select("*", F.posexplode(when).alias("n", "at")), quote_ticks)
     mid = midpoint("live.bid_price", "live.ask_price")
-    per_trade = at.groupBy("symbol", "session", "exchange", "timestamp", "way", "price", "amount", "id").agg(
+    per_trade = at.groupBy("symbol", "session", "exchange", "timestamp", "way", "price", "amount", "trade").agg(
         F.max(F.when(F.col("n") == 0, mid)).alias("before"), *[F.max(F.when(F.col("n") == i + 1, mid)).alias(f"after_{h}") for i, h in enumerate(horizons)]
     ).where("before > 0")
     bps = lambda price: F.lit(10_000.0) * F.col("way") * (price - F.col("before")) / F.col("before")

@@ -28,14 +28,16 @@ def queue_fills(windows: DataFrame, trade_ticks: DataFrame, wait_seconds: int =
     # Steps begin on whole seconds, so trades can be summed up by second before they meet the steps, minute by minute.
     sells = sells.groupBy("symbol", second.alias("second"), "price").agg(F.sum("amount").alias("amount")).withColumn("minute", F.floor(F.col("second") / 60))
     first = F.unix_seconds("ts") + 1
-    minutes = F.explode(F.sequence(F.floor(first / 60), F.floor((first + wait_seconds - 1) / 60)))
-    waiting = windows.select("order_id", "step", "symbol", "best_bid", first.alias("first"), minutes.alias("minute"))
+    minutes = F.explode(F.sequence(F.floor(F.col("first") / 60), F.floor((F.col("first") + wait_seconds - 1) / 60)))
+    # Orders that rest at the same bid in the same second ask the same question, so it is answered once.
+    queues = windows.where("best_bid is not null").select("symbol", "best_bid", first.alias("first")).distinct()
+    waiting = queues.withColumn("minute", minutes)
     hit = waiting.join(sells, ["symbol", "minute"]).where((F.col("second") >= F.col("first")) & (F.col("second") < F.col("first") + wait_seconds) & (F.col("price") <= F.col("best_bid")))
-    sold = hit.groupBy("order_id", "step").agg(F.sum("amount").alias("sold"))
+    sold = hit.groupBy("symbol", "best_bid", "first").agg(F.sum("amount").alias("sold"))
     sold_qty, part = F.coalesce("sold", F.lit(0.0)), ratio("order_qty", F.col("horizon").cast("double"))
     reached = sold_qty - F.col("best_bid_sz")
     filled = F.when(reached < 1e-9, 0.0).otherwise(F.least(reached, part))
-    return windows.join(sold, ["order_id", "step"], "left").select(
+    return windows.withColumn("first", first).join(sold, ["symbol", "best_bid", "first"], "left").select(
         "order_id", "step", "ts", "best_bid", part.alias("slice_qty"), F.col("best_bid_sz").alias("queue_ahead"), sold_qty.alias("sold_qty"),
         F.when(F.col("best_bid").isNotNull() & F.col("best_bid_sz").isNotNull(), filled).alias("fill_qty"),
     )
