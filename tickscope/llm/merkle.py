@@ -121,14 +121,14 @@ def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
         at = at.select("asked", F.lit(manifest.root).alias("at"), F.array().cast(step).alias("way"))
         for depth in range(length):
             digit = lambda asked: F.substring(asked["path"], depth + 1, 1).cast("int")
-            parted = at.select("*", F.explode(F.array_distinct(F.transform("asked", digit))).alias("turn"))
             # Equal parts of a dataset have equal records.
             records = manifest.records.where(F.col("depth") == depth).select(F.col("digest").alias("at"), "children").dropDuplicates(["at"])
+            # Requests part only after they have met the record, so that none is moved more than once.
+            parts = F.transform(F.array_distinct(F.transform("asked", digit)), lambda d: F.struct(d.alias("turn"), F.filter("asked", lambda a: digit(a) == d).alias("asked")))
+            parted = at.join(records, "at").select("way", "children", F.explode(parts).alias("part")).select("way", "children", "part.*")
             child = F.col("turn") * DIGEST + 1
             beside = F.struct(F.substring("children", F.lit(1), child - 1).alias("before"), F.substring("children", child + DIGEST, F.length("children")).alias("after"))
-            at = parted.join(records, "at").select(
-                F.filter("asked", lambda a: digit(a) == F.col("turn")).alias("asked"), F.substring("children", child, F.lit(DIGEST)).alias("at"), F.array_append("way", beside).alias("way")
-            )
+            at = parted.select("asked", F.substring("children", child, F.lit(DIGEST)).alias("at"), F.array_append("way", beside).alias("way"))
         found.append(at.select(F.explode("asked").alias("asked"), F.reverse("way").alias("proof")))
     every = found[0] if found else requests.withColumn("proof", F.array().cast(step))
     for more in found[1:]:
