@@ -13,7 +13,7 @@ from tickscope.plans.incremental import BAR_KEYS, BAR_PARTITIONS, merge_late_tic
 from tickscope.plans.ingest import ingest_quotes, ingest_tick_files
 from tickscope.plans.market import build_features
 from tickscope.sources.datasets import is_committed, read_as, write_dataset
-from tickscope.sources.ticks import read_tick_csv
+from tickscope.sources.ticks import read_tick_csv, with_series
 from tickscope.streaming.bars import update_quote_bars
 from tickscope.streaming.features import feature_sink, tagged_ticks
 
@@ -123,6 +123,13 @@ def archive(tmp_path, files):
     return str(tmp_path / "archive")
 
 
+def test_file_names_are_kept_as_written(spark, tmp_path):
+    name = "v_quotes_2026-03-02_BTC USD+50%.csv.gz"
+    rows = read_tick_csv(spark, archive(tmp_path, {name: HEADER.replace("symbol,", "") + "\nv,1,2,1,101,99,1\n"}), "quotes")
+    assert [r.source_file for r in rows.collect()] == [f"x/{name}"]
+    assert [r.symbol for r in with_series(rows).collect()] == ["BTC USD+50%"]
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     path = archive(tmp_path, {
         "v_quotes_2026-03-02_A-PERP.000.csv.gz": f"{HEADER}\nv,A-PERP,1,2,10,101,99,20\n",

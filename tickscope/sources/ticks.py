@@ -63,7 +63,7 @@ def read_tick_csv(spark: SparkSession, archive: str, feed: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", f"*_{feed}_*.csv*")
         .csv(archive)
-        .select(F.input_file_name().alias("file"), F.array(*fields).alias("fields"))
+        .select(F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))).alias("file"), F.array(*fields).alias("fields"))
     )
     is_header = F.array_contains("fields", "local_timestamp")
     headers = lines.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))  # one row a file
