@@ -1,8 +1,15 @@
 """Bar streams: ticks count however late they come, and stopped or new streams lose none."""
 
+import os
 import shutil
 
+import pytest
+from pyspark.sql import functions as F
+
+from helpers import assert_same, spark_rows
 from test_operators import QUOTE_SCHEMA, T0, TFILE, TRADE_SCHEMA
+from tickscope.operators.bars import merged_quote_bars, quote_bars, timed_quote_bars
+from tickscope.sources.ticks import read_table
 from tickscope.streaming.bars import start_quote_bars, start_trade_bars, update_trade_bars
 
 HOUR = 3_600_000_000
@@ -53,3 +60,23 @@ def test_a_late_quote_updates_its_bar(spark, tmp_path):
     stream = spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(str(tmp_path / "drops"))
     start_quote_bars(stream, str(tmp_path / "bars"), str(tmp_path / "checkpoint")).awaitTermination()
     assert [r.best_bid for r in spark.read.parquet(str(tmp_path / "bars")).orderBy("ts").collect()] == [97.0, 50.0]
+    assert {p.name for p in tmp_path.iterdir()} == {"drops", "bars", "bars_staging", "checkpoint"}  # no old quotes are kept
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_quote_bars_equal_those_of_all_ticks(spark, data_root, folder):
+    ticks = read_table(spark, os.path.join(data_root, folder), "quote_ticks")
+    part = F.abs(F.hash("timestamp", "local_timestamp")) % 3
+    pieces = [timed_quote_bars(ticks.where(part.isin(*some))) for some in ([0], [1, 2], [2, 0])]  # some ticks are in two pieces
+    bars = pieces[2].unionByName(pieces[0]).unionByName(pieces[1])
+    for seconds in (1, 60):
+        got = spark_rows(merged_quote_bars(bars, seconds).drop("times"))
+        assert_same(got, spark_rows(quote_bars(ticks, seconds)), ["symbol", "session", "ts"], rel=0, abs_=0)
+
+
+def test_bars_without_times_give_way(spark):
+    tick = spark.createDataFrame([("f", "v", "S", T0, 0, 1.0, 101.0, None, 1.0)], QUOTE_SCHEMA)
+    timed = timed_quote_bars(tick)
+    old = timed.withColumns({"best_bid": F.lit(98.0), "best_ask": F.lit(500.0), "times": F.lit(None).cast(timed.schema["times"].dataType)})
+    bar = merged_quote_bars(old.union(timed)).first()
+    assert (bar.best_bid, bar.best_ask, bar.times.best_ask.timestamp) == (98.0, 101.0, T0)

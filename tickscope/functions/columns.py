@@ -97,12 +97,12 @@ def passive_draw(order_id: str | Column, step: str | Column, seed: int = 0) -> C
     return F.conv(head, 16, 10).cast("long") / F.lit(4294967296.0)
 
 
-def latest_non_null(value: str | Column, *order_cols: str) -> Column:
-    """Value of the row with the greatest (order_cols..., value) among rows where value is non-NULL.
+def latest_known(value: str | Column, *order: str | Column) -> Column:
+    """The greatest (order..., value) among rows where value is non-NULL, as a struct ``k0``, ``k1``, ..., ``v``.
 
-    Implemented as ``max`` of a struct, which is exact for every tie rule and
-    combines map-side before the shuffle. NULL when no row has a value.
+    ``max`` of a struct is exact for every tie rule and combines map-side before
+    the shuffle. NULL when no row has a value.
     """
     v = col_or(value)
-    fields = [F.col(c).alias(f"k{i}") for i, c in enumerate(order_cols)] + [v.alias("v")]
-    return F.max(F.when(v.isNotNull(), F.struct(*fields)))["v"]
+    fields = [col_or(c).alias(f"k{i}") for i, c in enumerate(order)] + [v.alias("v")]
+    return F.max(F.when(v.isNotNull(), F.struct(*fields)))

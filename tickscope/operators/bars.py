@@ -10,12 +10,12 @@ spreads over many reduce tasks instead of landing in one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscope.functions.columns import bar_start, latest_non_null, midpoint, ratio, spread
+from tickscope.functions.columns import bar_start, latest_known, midpoint, ratio, spread
 from tickscope.sources.ticks import with_series
 
 DEFAULT_KEYS = ("symbol", "session")
@@ -24,17 +24,12 @@ QUOTE_BAR_FIELDS = ["mid", "spread", "best_bid", "best_ask", "best_bid_sz", "bes
 TRADE_BAR_FIELDS = ["n_trades", "vol_1s", "buy_vol_1s", "sell_vol_1s", "signed_vol_1s", "vwap_1s"]
 
 
-def quote_bars(quote_ticks: DataFrame, bar_seconds: int = 1, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Per series and bar, the latest non-missing value of each quote field.
+def timed_quote_bars(quote_ticks: DataFrame, bar_seconds: int = 1, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """``quote_bars`` with ``times``: when each field's value was quoted, by exchange and by local time.
 
-    Each field is taken separately from the latest tick in the bar where that
-    field is non-NULL: latest by ``timestamp``, then ``local_timestamp``, then
-    the larger value. A bar can therefore mix ticks, and a tick with a missing
-    side of the book never blanks out an earlier value. Repeated rows do not
-    change the result. Input is the raw quote tick layout.
+    Such bars can be stored and merged with those of other ticks by ``merged_quote_bars``.
     """
-    keys = list(keys)
-    q = with_series(quote_ticks).select(
+    ticks = with_series(quote_ticks).select(
         *keys,
         bar_start("timestamp", bar_seconds).alias("ts"),
         "timestamp",
@@ -46,9 +41,37 @@ def quote_bars(quote_ticks: DataFrame, bar_seconds: int = 1, keys: Sequence[str]
         F.col("bid_amount").alias("best_bid_sz"),
         F.col("ask_amount").alias("best_ask_sz"),
     )
-    return q.groupBy(*keys, "ts").agg(
-        *[latest_non_null(c, "timestamp", "local_timestamp").alias(c) for c in QUOTE_BAR_FIELDS]
-    )
+    return _latest_fields(ticks, lambda field: (F.col("timestamp"), F.col("local_timestamp")), keys)
+
+
+def merged_quote_bars(bars: DataFrame, bar_seconds: int = 1, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """One bar for each series and ``bar_seconds`` from timed ``bars``, as if built from all their ticks together.
+
+    The bars may overlap, repeat and share ticks, in any order, and may be narrower than ``bar_seconds``. A
+    value whose time is missing gives way to any other.
+    """
+    rows = bars.withColumn("ts", bar_start(F.unix_micros("ts"), bar_seconds))
+    return _latest_fields(rows, lambda field: (F.col(f"times.{field}.timestamp"), F.col(f"times.{field}.local_timestamp")), keys)
+
+
+def _latest_fields(rows: DataFrame, time_of: Callable[[str], tuple[Column, Column]], keys: Sequence[str]) -> DataFrame:
+    """Per series and ``ts``, the latest value of each quote field, and ``times`` with when that was."""
+    newest = [latest_known(c, *time_of(c)).alias(c) for c in QUOTE_BAR_FIELDS]
+    when = [F.struct(F.col(f"{c}.k0").alias("timestamp"), F.col(f"{c}.k1").alias("local_timestamp")).alias(c) for c in QUOTE_BAR_FIELDS]
+    bars = rows.groupBy(*keys, "ts").agg(*newest)
+    return bars.select(*keys, "ts", *[F.col(f"{c}.v").alias(c) for c in QUOTE_BAR_FIELDS], F.struct(*when).alias("times"))
+
+
+def quote_bars(quote_ticks: DataFrame, bar_seconds: int = 1, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Per series and bar, the latest non-missing value of each quote field.
+
+    Each field is taken separately from the latest tick in the bar where that
+    field is non-NULL: latest by ``timestamp``, then ``local_timestamp``, then
+    the larger value. A bar can therefore mix ticks, and a tick with a missing
+    side of the book never blanks out an earlier value. Repeated rows do not
+    change the result. Input is the raw quote tick layout.
+    """
+    return timed_quote_bars(quote_ticks, bar_seconds, keys).drop("times")
 
 
 def trade_bar_aggregates() -> list:

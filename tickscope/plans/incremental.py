@@ -1,9 +1,11 @@
 """Incremental maintenance of the bar and feature tables.
 
 ``merge_late_ticks``: bars are built from the ticks that arrived by a cutoff;
-ticks arriving later are merged in by (symbol, session, ts). Only bars that
-received a late tick are recomputed, from all ticks of those bars, so the
-merged table equals a full rebuild exactly (same aggregation, same inputs).
+ticks arriving later are merged in by (symbol, session, ts), and the merged
+table equals a full rebuild exactly. Stored quote bars keep the time of each
+field, so late quotes are merged without the old ones. A resent trade can only
+be told from a new one beside the trades of its bar, so trade bars that
+received a late tick are recomputed from all their ticks.
 Bar tables are partitioned by session and series, and only the partitions
 holding touched bars are rewritten.
 
@@ -14,13 +16,13 @@ are separate series, so no other session can change.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.functions.columns import MICROS_PER_DAY, bar_start
-from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
+from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, merged_quote_bars, timed_quote_bars, trade_bars
 from tickscope.plans.market import build_features
 from tickscope.sources.datasets import is_committed, matching, read_as, stage, write_dataset
 from tickscope.sources.ticks import with_series
@@ -49,9 +51,11 @@ def ticks_of(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     return hit.select(*ticks.columns)
 
 
-def upsert(table_path: str, updates: DataFrame, keys: Sequence[str], partitions: Sequence[str], staging_path: str) -> None:
+def upsert(table_path: str, updates: DataFrame, keys: Sequence[str], partitions: Sequence[str], staging_path: str, combined: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace the rows of ``updates`` (by ``keys``) in the table at ``table_path``, or begin the table with them.
 
+    With ``combined``, rows are not replaced: it makes one row of those, old and new, that share their keys.
+
     Only the partitions that hold an updated row are read and rewritten; the first partition
     column must have few values, such as days. The new contents are completed at ``staging_path``
     first. A run that stops while it publishes them leaves the table without some partitions;
@@ -67,7 +71,7 @@ def upsert(table_path: str, updates: DataFrame, keys: Sequence[str], partitions:
             values = [r[0] for r in updates.select(partitions[0]).distinct().collect()]
             current = read_as(updates, table_path).where(F.col(partitions[0]).isin(values))
             in_parts = matching(current, updates.select(*partitions).distinct(), partitions)
-            merged = matching(in_parts, updates, keys, "left_anti").unionByName(updates)
+            merged = combined(in_parts.unionByName(updates)) if combined else matching(in_parts, updates, keys, "left_anti").unionByName(updates)
         write_dataset(merged.repartition(*partitions), merged_path, partitions)
     write_dataset(read_as(updates, merged_path).repartition(*partitions), table_path, partitions, if_exists="partitions")
 
@@ -77,23 +81,25 @@ def upsert_bars(table_path: str, updates: DataFrame, columns: list[str], staging
     upsert(table_path, with_series_folder(updates.select(*columns)), BAR_KEYS, BAR_PARTITIONS, staging_path)
 
 
+def merge_quote_bars(table_path: str, bars: DataFrame, staging_path: str) -> None:
+    """Merge timed quote ``bars`` of new ticks into the table at ``table_path``, whose old ticks are not needed."""
+    upsert(table_path, with_series_folder(bars), BAR_KEYS, BAR_PARTITIONS, staging_path, lambda rows: with_series_folder(merged_quote_bars(rows)))
+
+
 def merge_late_ticks(quote_ticks: DataFrame, trade_ticks: DataFrame, cutoff_us: int, work: str) -> DataFrame:
     """Build bars from ticks that arrived by ``cutoff_us``, merge the later ticks in, and
     return the merged quote bars (equal to quote bars over all ticks)."""
-    cutoff = F.lit(int(cutoff_us))
-    q_cols = BAR_KEYS + QUOTE_BAR_FIELDS
+    late = F.col("local_timestamp") > int(cutoff_us)
     t_cols = BAR_KEYS + TRADE_BAR_FIELDS
     qpath, tpath = f"{work}/quote_bars", f"{work}/trade_bars"
-    write_dataset(with_series_folder(quote_bars(quote_ticks.where(F.col("local_timestamp") <= cutoff)).select(*q_cols)), qpath, BAR_PARTITIONS)
-    write_dataset(with_series_folder(trade_bars(trade_ticks.where(F.col("local_timestamp") <= cutoff)).select(*t_cols)), tpath, BAR_PARTITIONS)
-
-    late_q = touched_bars(quote_ticks.where(F.col("local_timestamp") > cutoff))
-    late_t = touched_bars(trade_ticks.where(F.col("local_timestamp") > cutoff))
-    q_updates = quote_bars(ticks_of(quote_ticks, late_q)).select(*q_cols)
-    t_updates = trade_bars(ticks_of(trade_ticks, late_t)).select(*t_cols)
-    upsert_bars(qpath, q_updates, q_cols, f"{work}/staging/quote_bars")
+    on_time = timed_quote_bars(quote_ticks.where(~late))
+    write_dataset(with_series_folder(on_time), qpath, BAR_PARTITIONS)
+    write_dataset(with_series_folder(trade_bars(trade_ticks.where(~late)).select(*t_cols)), tpath, BAR_PARTITIONS)
+
+    merge_quote_bars(qpath, timed_quote_bars(quote_ticks.where(late)), f"{work}/staging/quote_bars")
+    t_updates = trade_bars(ticks_of(trade_ticks, touched_bars(trade_ticks.where(late)))).select(*t_cols)
     upsert_bars(tpath, t_updates, t_cols, f"{work}/staging/trade_bars")
-    return read_as(q_updates, qpath)
+    return read_as(on_time, qpath).select(*BAR_KEYS, *QUOTE_BAR_FIELDS)
 
 
 def session_bounds_us(session_date) -> tuple[int, int]:

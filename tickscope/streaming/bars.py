@@ -1,8 +1,9 @@
 """Quote and trade bars maintained continuously while ticks stream in.
 
-Each micro-batch is stored, and the bars it touches are computed anew from all their stored ticks
-by the same operators that build bars in one go. So a tick may come as late or as often as it
-likes, and a repeated batch changes nothing.
+A tick may come as late or as often as it likes, and a repeated batch changes nothing. Stored quote
+bars keep the time of each field, so a batch's quotes are merged into them and never read again. Trades
+count once however often they are sent, which bars alone cannot tell: they are stored, and the bars that
+a batch touches are computed anew from all their trades.
 """
 
 from __future__ import annotations
@@ -13,32 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickscope.operators.bars import QUOTE_BAR_FIELDS, TRADE_BAR_FIELDS, quote_bars, trade_bars
-from tickscope.plans.incremental import BAR_KEYS, ticks_of, touched_bars, upsert_bars
+from tickscope.operators.bars import TRADE_BAR_FIELDS, timed_quote_bars, trade_bars
+from tickscope.plans.incremental import BAR_KEYS, merge_quote_bars, ticks_of, touched_bars, upsert_bars
 from tickscope.sources.datasets import batch_dir
-from tickscope.sources.ticks import QUOTE_COLUMNS, TRADE_COLUMNS
+from tickscope.sources.ticks import TRADE_COLUMNS
 from tickscope.streaming.store import keep
 
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _update_bars(ticks: DataFrame, batch_id: int, table: str, build: Callable[[DataFrame], DataFrame], fields: list[str]) -> DataFrame:
-    """Store ``ticks`` beside ``table`` and bring their bars up to date; returns them as stored."""
-    new, stored = keep(ticks.withColumn("hour", F.floor(F.col("timestamp") / MICROS_PER_HOUR)), f"{table}_ticks", "hour", batch_id)
-    if not new.isEmpty():
-        bars = build(ticks_of(stored.drop("hour"), touched_bars(new)))
-        upsert_bars(table, bars, BAR_KEYS + fields, batch_dir(ticks.sparkSession, f"{table}_staging", batch_id))
-    return new
-
-
 def update_quote_bars(ticks: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """Bring the quote bars in ``table`` up to date with a micro-batch; returns its ticks as stored."""
-    return _update_bars(ticks.select("source_file", *QUOTE_COLUMNS), batch_id, table, quote_bars, QUOTE_BAR_FIELDS)
+    """Merge a micro-batch into the quote bars in ``table``; returns its ticks."""
+    if not ticks.isEmpty():
+        merge_quote_bars(table, timed_quote_bars(ticks), batch_dir(ticks.sparkSession, f"{table}_staging", batch_id))
+    return ticks
 
 
 def update_trade_bars(ticks: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """Bring the trade bars in ``table`` up to date with a micro-batch; returns its ticks as stored."""
-    return _update_bars(ticks.select("source_file", *TRADE_COLUMNS), batch_id, table, trade_bars, TRADE_BAR_FIELDS)
+    """Store a micro-batch beside ``table`` and bring its trade bars up to date; returns its ticks as stored."""
+    rows = ticks.select("source_file", *TRADE_COLUMNS).withColumn("hour", F.floor(F.col("timestamp") / MICROS_PER_HOUR))
+    new, stored = keep(rows, f"{table}_ticks", "hour", batch_id)
+    if not new.isEmpty():
+        bars = trade_bars(ticks_of(stored.drop("hour"), touched_bars(new)))
+        upsert_bars(table, bars, BAR_KEYS + TRADE_BAR_FIELDS, batch_dir(ticks.sparkSession, f"{table}_staging", batch_id))
+    return new
 
 
 def _start(ticks: DataFrame, update: Callable, table_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
