@@ -9,6 +9,8 @@ already-computed lineage. Every job reads its whole input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from tickscope.plans import database as market_db
 from tickscope.plans import incremental, ingest, market_tables, study
 from tickscope.plans.market import build_features as build_features_plan
 from tickscope.sources.datasets import run_dir, stage, write_dataset, write_report
+from tickscope.sources.named import current, publish, publish_sessions
 from tickscope.sources.ticks import read_table
 
 KEYS = ["symbol", "session"]
@@ -75,21 +78,24 @@ def _recorded_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- market data
 
 
-def quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-second quote bars per symbol and session; replaces the quote bars table."""
-    bars = quote_bars_op(read_table(spark, data_dir, "quote_ticks"), 1)
-    return stage(bars, f"{run_dir(spark, 'quote_bars')}/quote_bars", ["session"])
+def _published(rows: DataFrame, job: str, table: str | None) -> DataFrame:
+    """``rows`` as the new contents of the named ``table``, or in a folder of the job's own without one."""
+    return publish_sessions(rows, table) if table else stage(rows, f"{run_dir(rows.sparkSession, job)}/{job}", ["session"])
 
 
-def trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-second trade bars per symbol and session; replaces the trade bars table."""
-    bars = trade_bars_op(read_table(spark, data_dir, "trade_ticks"), 1)
-    return stage(bars, f"{run_dir(spark, 'trade_bars')}/trade_bars", ["session"])
+def quote_bars(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One-second quote bars per symbol and session; replaces the quote bars ``table`` (a name in the catalog)."""
+    return _published(quote_bars_op(read_table(spark, data_dir, "quote_ticks"), 1), "quote_bars", table)
+
 
+def trade_bars(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One-second trade bars per symbol and session; replaces the trade bars ``table`` (a name in the catalog)."""
+    return _published(trade_bars_op(read_table(spark, data_dir, "trade_ticks"), 1), "trade_bars", table)
 
-def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-second feature table, written partitioned by session."""
-    return _features(spark, data_dir, run_dir(spark, "build_features"))
+
+def build_features(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The one-second feature table, partitioned by session; replaces ``table`` (a name in the catalog)."""
+    return _published(build_features_plan(*_ticks(spark, data_dir), 1), "features", table)
 
 
 def features_60s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,20 +216,19 @@ def merge_late_ticks(spark: SparkSession, data_dir: str, cutoff_us: int | None =
     return incremental.merge_late_ticks(q, t, cutoff, run_dir(spark, "merge_late_ticks"))
 
 
-def rebuild_session(spark: SparkSession, data_dir: str, session_date=None) -> DataFrame:
-    """Recompute one session's features and replace only that partition of the features table.
+def rebuild_session(spark: SparkSession, data_dir: str, session_date=None, table: str | None = None) -> DataFrame:
+    """Recompute one session's features from its ticks and replace only that session in the features ``table``.
 
-    Without a date, the latest session is rebuilt.
+    ``table`` is a name in the catalog, as ``build_features`` leaves it; without one, a table of this session
+    alone is begun. Without a date, the latest session is rebuilt.
     """
-    import datetime as dt
-
-    work = run_dir(spark, "rebuild_session")
     q, t = _ticks(spark, data_dir)
-    path = f"{work}/features"
-    write_dataset(build_features_plan(q, t, 1), path, ["session"])
     if session_date is None:
         session_date = dt.date(1970, 1, 1) + dt.timedelta(microseconds=_last_session_start_us(q))
-    return incremental.rebuild_session(q, t, session_date, path)
+    features = incremental.session_features(q, t, session_date)
+    if table is None:
+        return stage(features, f"{run_dir(spark, 'rebuild_session')}/features", ["session"])
+    return publish_sessions(features, table, only=str(session_date)).where(F.col("session") == F.to_date(F.lit(str(session_date))))
 
 
 def update_market_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -303,13 +308,15 @@ def factor_60s(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- orders
 
 
-def upsert_parent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all order revisions into the current orders table (highest revision wins)."""
-    work = run_dir(spark, "upsert_parent_orders")
-    revisions = read_table(spark, data_dir, "parent_orders")
-    empty = revisions.limit(0).select(*order_ops.ORDER_COLUMNS)
-    current = order_ops.merge_order_revisions(empty, revisions)
-    return stage(current, f"{work}/current_orders")
+def upsert_parent_orders(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge order revisions into the current orders ``table`` (a name in the catalog); the highest revision wins.
+
+    Without a name, a table of these revisions alone is begun.
+    """
+    revisions = read_table(spark, data_dir, "parent_orders").select(*order_ops.ORDER_COLUMNS)
+    if table is None:
+        return stage(order_ops.current_orders(revisions), f"{run_dir(spark, 'upsert_parent_orders')}/current_orders")
+    return publish(order_ops.merge_order_revisions(current(spark, table, revisions.limit(0)), revisions), table)
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:

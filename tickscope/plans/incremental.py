@@ -111,14 +111,19 @@ def session_bounds_us(session_date) -> tuple[int, int]:
     return start, start + MICROS_PER_DAY
 
 
-def rebuild_session(quote_ticks: DataFrame, trade_ticks: DataFrame, session_date, features_path: str) -> DataFrame:
-    """Recompute the features of ``session_date`` and overwrite only that partition.
+def session_features(quote_ticks: DataFrame, trade_ticks: DataFrame, session_date) -> DataFrame:
+    """The features of ``session_date`` alone.
 
     The session is selected with a range on the exchange timestamp, which the
     Parquet scan prunes with row-group statistics.
     """
     lo, hi = session_bounds_us(session_date)
     in_session = (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
-    feats = build_features(quote_ticks.where(in_session), trade_ticks.where(in_session))
+    return build_features(quote_ticks.where(in_session), trade_ticks.where(in_session))
+
+
+def rebuild_session(quote_ticks: DataFrame, trade_ticks: DataFrame, session_date, features_path: str) -> DataFrame:
+    """Recompute the features of ``session_date`` and overwrite only that partition."""
+    feats = session_features(quote_ticks, trade_ticks, session_date)
     write_dataset(feats, features_path, ["session"], if_exists="partitions")
     return read_as(feats, features_path).where(F.col("session") == F.to_date(F.lit(str(session_date))))
