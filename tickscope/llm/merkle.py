@@ -19,7 +19,7 @@ from tickscope.sources.datasets import run_dir
 
 #: How many neighbours are hashed together. Paths are written in digits of this base.
 FAN_OUT = 8
-#: Requests descend together until this many digits of their paths are left: at most FAN_OUT ** TOGETHER a row.
+#: Runs of leaves descend together until this many digits of their paths are left: at most FAN_OUT ** TOGETHER a row.
 TOGETHER = 4
 DIGEST = 32
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -108,31 +108,38 @@ def build_manifest(leaves: DataFrame) -> Manifest:
 def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     """``requests`` (path, …; each path once) with ``proof``, the digests beside each leaf's way, from the leaf up.
 
-    A step of a proof holds the digests ``before`` and ``after`` the way, run together. Requests go down from
-    the root, choosing a child by the next digit of their path. Those with the first digits in common go
-    together and part where their paths do, so no record is asked for more often than it has to be.
+    A step of a proof holds the digests ``before`` and ``after`` the way, run together. Leaves made into one digest
+    share all of their way but the last step, so only the paths of these runs go down from the root, choosing a
+    child by their next digit. Runs with the first digits in common go together and part where their paths do, so
+    no record is asked for more often than it has to be. The requests themselves move once, to their finished run.
     """
-    requests = requests.select(F.struct(*requests.columns).alias("asked"))
+    requests = requests.select("path", F.struct(*requests.columns).alias("asked"))
     step = "array<struct<before: binary, after: binary>>"
-    found = []
-    for length in [r.n for r in requests.select(F.length("asked.path").alias("n")).distinct().orderBy("n").collect()]:
-        alike = requests.where(F.length("asked.path") == length)
-        at = alike.groupBy(F.left("asked.path", F.lit(max(0, length - TOGETHER)))).agg(F.collect_list("asked").alias("asked"))
-        at = at.select("asked", F.lit(manifest.root).alias("at"), F.array().cast(step).alias("way"))
-        for depth in range(length):
-            digit = lambda asked: F.substring(asked["path"], depth + 1, 1).cast("int")
-            # Equal parts of a dataset have equal records.
-            records = manifest.records.where(F.col("depth") == depth).select(F.col("digest").alias("at"), "children").dropDuplicates(["at"])
-            # Requests part only after they have met the record, so that none is moved more than once.
-            parts = F.transform(F.array_distinct(F.transform("asked", digit)), lambda d: F.struct(d.alias("turn"), F.filter("asked", lambda a: digit(a) == d).alias("asked")))
-            parted = at.join(records, "at").select("way", "children", F.explode(parts).alias("part")).select("way", "children", "part.*")
-            child = F.col("turn") * DIGEST + 1
-            beside = F.struct(F.substring("children", F.lit(1), child - 1).alias("before"), F.substring("children", child + DIGEST, F.length("children")).alias("after"))
-            at = parted.select("asked", F.substring("children", child, F.lit(DIGEST)).alias("at"), F.array_append("way", beside).alias("way"))
-        found.append(at.select(F.explode("asked").alias("asked"), F.reverse("way").alias("proof")))
-    every = found[0] if found else requests.withColumn("proof", F.array().cast(step))
-    for more in found[1:]:
-        every = every.union(more)
+    every = requests.where("path = ''").select("asked", F.array().cast(step).alias("proof"))
+
+    def beside(turn: Column) -> Column:
+        child = turn * DIGEST + 1
+        return F.struct(F.substring("children", F.lit(1), child - 1).alias("before"), F.substring("children", child + DIGEST, F.length("children")).alias("after"))
+
+    def records(depth: int) -> DataFrame:
+        """Digests and children of one level, met by shuffling: they grow with the dataset. Equal parts of it have equal records."""
+        return manifest.records.where(F.col("depth") == depth).select(F.col("digest").alias("at"), "children").dropDuplicates(["at"]).hint("merge")
+
+    for length in [r.n for r in requests.where("path != ''").select(F.length("path").alias("n")).distinct().orderBy("n").collect()]:
+        last = length - 1
+        alike = requests.where(F.length("path") == length).withColumn("run", F.left("path", F.lit(last)))
+        at = alike.groupBy(F.left("run", F.lit(max(0, last - TOGETHER)))).agg(F.collect_set("run").alias("runs"))
+        at = at.select("runs", F.lit(manifest.root).alias("at"), F.array().cast(step).alias("way"))
+        for depth in range(last):
+            digit = lambda run: F.substring(run, depth + 1, 1).cast("int")
+            # Runs part only after they have met the record, so that none is moved more than once.
+            parts = F.transform(F.array_distinct(F.transform("runs", digit)), lambda d: F.struct(d.alias("turn"), F.filter("runs", lambda run: digit(run) == d).alias("runs")))
+            parted = at.join(records(depth), "at").select("way", "children", F.explode(parts).alias("part")).select("way", "children", "part.*")
+            at = parted.select("runs", F.substring("children", F.col("turn") * DIGEST + 1, F.lit(DIGEST)).alias("at"), F.array_append("way", beside(F.col("turn"))).alias("way"))
+        finished = at.join(records(last), "at").select(F.col("runs")[0].alias("run"), "children", "way")
+        asked = alike.groupBy("run").agg(F.collect_list("asked").alias("asked"))  # at most FAN_OUT a run
+        told = finished.join(asked.hint("merge"), "run").select("children", "way", F.explode("asked").alias("asked"))
+        every = every.union(told.select("asked", F.reverse(F.array_append("way", beside(F.right("asked.path", F.lit(1)).cast("int")))).alias("proof")))
     return every.select("asked.*", "proof")
 
 
@@ -149,13 +156,14 @@ def verify_received(docs: DataFrame) -> DataFrame:
     proof), the ``folded_root`` that follows from what was received, and ``verified``. Languages are the
     shards. Null and empty values differ from each other; repeated rows are proven one by one.
     """
-    stored = docs.select(F.col("lang").alias("shard"), F.col("doc_id").alias("id"), row_digest(*FIELDS).alias("leaf"), row_digest(*FIELDS[:-1], "received").alias("got"))
+    changed = F.when(~F.col("received").eqNullSafe(F.col("text")), row_digest(*FIELDS[:-1], "received"))
+    stored = docs.select(F.col("lang").alias("shard"), F.col("doc_id").alias("id"), row_digest(*FIELDS).alias("leaf"), changed.alias("got"))
     manifest = build_manifest(stored)
     proven = proofs(manifest, manifest.leaves.select("path", "shard_path", "id", "leaf", "got"))
     subroots = manifest.shards.withColumnRenamed("path", "shard_path")
     passed = F.array_join(F.transform("proof", lambda step: in_hex(F.concat(step["before"], step["after"]))), "")
     told = proven.join(subroots, "shard_path").select(
         F.col("id").alias("doc_id"), in_hex("leaf").alias("leaf"), in_hex("subroot").alias("subroot"), in_hex(F.lit(manifest.root)).alias("root"),
-        F.sha2(passed, 256).alias("proof_sha256"), in_hex(folded(F.col("got"), F.col("proof"))).alias("folded_root"),
+        F.sha2(passed, 256).alias("proof_sha256"), in_hex(folded(F.coalesce("got", "leaf"), F.col("proof"))).alias("folded_root"),
     )
     return told.withColumn("verified", F.col("folded_root") == F.col("root"))
