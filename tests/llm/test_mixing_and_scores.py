@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tickscope.llm.language_model import score_texts
 from tickscope.llm.mixing import repetitions, source_targets, weighted_mix, word_count
-from tickscope.llm.ngram_trie import EliasFano, NgramTrie
+from tickscope.llm.ngram_trie import STEP, EliasFano, NgramTrie, discount_of
 
 
 def filled(sizes, weights, total, epochs):
@@ -70,14 +70,34 @@ def test_coded_sequence_finds_what_it_holds():
     assert (coded.find(missing, coded.buckets()) == -1).all()
 
 
-def test_probabilities_after_a_word_never_exceed_one():
+def test_probabilities_are_those_of_counting():
+    """Every word after every two words, against discounted frequencies from plain counters."""
     pick = np.random.default_rng(4)
     words = pick.integers(1, 1 << 63, 50, np.uint64)
-    context, following = words[pick.integers(0, 5, 3000)], words[pick.zipf(1.5, 3000) % 50]
-    trie = NgramTrie(context, following)
-    for c in np.unique(context):
-        score, seen, _ = trie.score(np.full(50, c), words)
-        assert 0.8 < (10 ** score[seen]).sum() + (10 ** score[~seen][:1]).sum() <= 1.0001
+    short = (words >> np.uint64(32)).astype(np.uint32)
+    runs = np.stack([pick.integers(0, 6, 3000), pick.integers(0, 5, 3000), pick.zipf(1.5, 3000) % 50])
+    trie = NgramTrie(words[runs[1]], words[runs[2]], short[runs[0]])
+    triples, pairs = Counter(zip(*runs.tolist())), Counter(zip(*runs[1:].tolist()))
+    d3, d2 = (discount_of(np.array([*c.values()])) for c in (triples, pairs))
+    for a, b in ((a, b) for a in range(7) for b in range(5)):  # nothing begins with word 6
+        after_b, after_ab = {w: n for (x, w), n in pairs.items() if x == b}, {w: n for (x, y, w), n in triples.items() if (x, y) == (a, b)}
+        total, longer = sum(after_b.values()), sum(after_ab.values())
+        left = d3 * len(after_ab) / longer if longer else 1
+        known = lambda w: left * (after_b[w] - d2) / total + (max(0, after_ab.get(w, 0) - d3) / longer if longer else 0)
+        score, seen, count = trie.score(np.full(50, words[b]), words, np.full(50, short[a]))
+        assert (count == total).all() and set(np.flatnonzero(seen)) == set(after_b)
+        want = np.log10([known(w) if w in after_b else left * d2 * len(after_b) / total for w in range(50)])
+        assert (score <= want + 1e-9).all() and (score > want + 2.1 * STEP).all()  # at most two roundings down
+        assert (10 ** score[seen]).sum() + (10 ** score[~seen][:1]).sum() <= 1.0001
+
+
+def test_three_words_foretell_more_than_two(spark):
+    """What follows "b" depends on the word before it, so only runs of three words can tell."""
+    rows = [(i, " ".join(pair for j in range(30) for pair in (["a b c", "d b e"][(i * 7 + j * j) % 2],))) for i in range(40)]
+    odd = [(100, "a b c"), (101, "a b e")]
+    docs = frame(spark, rows + odd).withColumn("learned", F.col("doc_id") < 100)
+    got = {r.doc_id: r.score for r in score_texts(docs).where("not learned").collect()}
+    assert got[100] > got[101] + 1
 
 
 @pytest.mark.parametrize("shard_tokens", [500, 3_000_000])

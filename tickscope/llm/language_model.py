@@ -1,12 +1,12 @@
-"""Scoring texts with a word-pair language model that is spread over the cluster.
+"""Scoring texts with a language model of three-word runs that is spread over the cluster.
 
-Every token goes to the shard of the word before it. There the pairs from the learning
-documents become a compact trie, which then scores all documents' tokens of that shard. So a
+Every token goes to the shard of the word before it, its context, and takes the word before that along.
+There the runs from the learning documents become a compact trie, which then scores all documents' tokens of that shard. So a
 shard holds everything about its contexts and the model is never in one place. Words that
 would overload a shard are split over all of them by the word that follows: first the class of
 the next word is predicted, then the word within its class.
 
-Pairs that were never seen fall back on the frequency of the word alone, looked up in the
+Runs of three words that were never seen fall back on the pair, in the same shard. Pairs that were never seen fall back on the frequency of the word alone, looked up in the
 table of word counts.
 """
 
@@ -34,8 +34,9 @@ SLICE = 8 << 20  # bytes of text whose tokens are sent on together
 
 @dataclass(frozen=True)
 class Tokens:
-    """Each token of some texts as hashes, with the one before it and the number of its text."""
+    """Each token of some texts as hashes, with the one before it, the one before that (its upper 32 bits) and the number of its text."""
 
+    earlier: np.ndarray
     before: np.ndarray
     word: np.ndarray
     text: np.ndarray
@@ -46,7 +47,10 @@ def tokens(texts: pa.Array, hasher: WordHasher) -> Tokens:
     words = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)])
     counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *(r for _, r in found)]), minlength=len(texts))
     ends = np.cumsum(counts)
-    return Tokens(np.insert(words, ends - counts, START), np.insert(words, ends, END), np.repeat(np.arange(len(texts)), counts + 1))
+    before = np.insert(words, ends - counts, START)
+    earlier = np.roll(before, 1)
+    earlier[ends - counts + np.arange(len(texts))] = START
+    return Tokens((earlier >> np.uint64(32)).astype(np.uint32), before, np.insert(words, ends, END), np.repeat(np.arange(len(texts)), counts + 1))
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +125,7 @@ def plan_shards(counts: DataFrame, total: int, shard_tokens: int) -> Shards:
 
 
 ABOUT = pa.struct([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()), ("base", pa.float64()), ("n_known", pa.int64())])
-PACKED = ["contexts", "repeats", "text", "new", "word", "rest"]
+PACKED = ["contexts", "repeats", "text", "new", "earlier", "word", "rest"]
 SENT = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("texts", pa.int32()), *((n, pa.binary()) for n in PACKED), ("about", pa.list_(ABOUT))])
 SCORED = pa.schema(
     [("slice", pa.int64()), ("sums", pa.binary()), ("unseen_text", pa.list_(pa.int32())), ("unseen_word", pa.list_(pa.int64())), ("about", pa.list_(ABOUT))]
@@ -157,6 +161,7 @@ def _pack(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Reco
                     repeats.astype(np.uint32),
                     t.text[own].astype(np.min_scalar_type(texts)),
                     np.packbits(new[own]),
+                    t.earlier[own],
                     # Learned pairs are all in the trie, which tells words apart by 40 bits; only new ones need all 64.
                     word.view(np.uint8).reshape(-1, 8)[:, 3:].copy(),
                     word[new[own]].astype(np.uint32) & np.uint32(0xFFFFFF),
@@ -165,28 +170,28 @@ def _pack(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), SENT, strict=True)], schema=SENT)
 
 
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The context, word, text and novelty of each token of a packed row."""
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The context, word, earlier word, text and novelty of each token of a packed row."""
     context = np.repeat(np.frombuffer(row["contexts"], np.uint64), np.frombuffer(row["repeats"], np.uint32))
     new = np.unpackbits(np.frombuffer(row["new"], np.uint8), count=len(context)).astype(bool)
     word = np.zeros((len(context), 8), np.uint8)
     word[:, 3:] = np.frombuffer(row["word"], np.uint8).reshape(-1, 5)
     word = word.view(np.uint64).ravel()
     word[new] |= np.frombuffer(row["rest"], np.uint32)
-    return context, word, np.frombuffer(row["text"], np.min_scalar_type(row["texts"])).astype(np.int64), new
+    return context, word, np.frombuffer(row["earlier"], np.uint32), np.frombuffer(row["text"], np.min_scalar_type(row["texts"])).astype(np.int64), new
 
 
 def _score_shard(rows: pa.Table, shards: Shards, scale: float) -> pa.Table:
     """Build the shard's trie from its learned tokens, then score all of its tokens, slice by slice."""
     parts = rows.to_pylist()
-    learned = [(c[~n], w[~n]) for c, w, _, n in map(_unpack, parts)]
+    learned = [(c[~n], w[~n], e[~n]) for c, w, e, _, n in map(_unpack, parts)]
     trie = NgramTrie(*(np.concatenate(x) for x in zip(*learned, strict=True)))
     del learned
     split, share = shards.split_contexts(parts[0]["shard"])
     out = []
     for part in parts:
-        context, word, text, _ = _unpack(part)
-        score, seen, times = trie.score(context, word)
+        context, word, earlier, text, _ = _unpack(part)
+        score, seen, times = trie.score(context, word, earlier)
         at = np.minimum(np.searchsorted(split, context), len(split) - 1)
         whole = split[at] != context
         score += np.where(seen & ~whole, share[at], 0)
@@ -219,11 +224,11 @@ def _add_up(rows: pa.Table) -> pa.Table:
     )
 
 
-def score_texts(docs: DataFrame, shard_tokens: int = 3_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, shard_tokens: int = 1_500_000) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text, learned) that say so, and score all of them.
 
     Returns (doc_id, learned, n_tokens, n_known, train_tokens, base_score, score), the scores as log10
-    of the text's probability under single-word and word-pair frequencies. A text's tokens are
+    of the text's probability under single-word frequencies and those of runs of up to three words. A text's tokens are
     its words and one end, so a null or empty text has one. Repeated rows count and are scored
     each on its own. ``shard_tokens`` bounds what one task holds.
     """

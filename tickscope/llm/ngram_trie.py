@@ -44,34 +44,61 @@ class EliasFano:
         return np.where(hit, left, -1)
 
 
+def discount_of(counts: np.ndarray) -> float:
+    """What is taken off each count for runs not yet seen: the more runs occur once, the more are still to come."""
+    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    return min(0.98, max(0.1, once / max(1, once + 2 * twice)))
+
+
 class NgramTrie:
-    """Pairs of context and next word, built from their counts and read from memory-mapped files.
+    """Runs of up to three words, built from their counts and read from memory-mapped files.
+
+    The first level holds the contexts, the second (``pairs``) the words that follow each, the third (``triples``)
+    the words that stood before the context of each pair. A level's words are coded relative to their entry in
+    the level above, so that it rises as a whole and its high bits are the pointers to where an entry's words
+    begin. ``histories`` are the words before each context, whatever followed.
 
-    The first level holds the contexts, the second the words that follow each, coded relative to
-    their context so that the whole level rises. Seen pairs have their discounted probability,
-    contexts the share of the unseen rest, both as one byte on a logarithmic scale.
+    Seen pairs and triples have their discounted probability, contexts and histories the share they leave to
+    shorter runs, all as one byte on a logarithmic scale.
     """
 
     WORD_BITS = np.uint64(40)
+    EARLIER_BITS = np.uint64(32)
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray):
-        """Count the pairs of ``contexts`` and ``words``, two arrays of hashes, one entry for each occurrence."""
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, earlier: np.ndarray):
+        """Count runs: ``contexts`` and ``words`` are hashes, ``earlier`` the word before the context in 32 bits, one entry for each occurrence."""
         self.contexts, rank = np.unique(contexts, return_inverse=True)
-        pairs, counts = np.unique((rank.astype(np.uint64) << self.WORD_BITS) | self.relative(words), return_counts=True)
+        rank = rank.astype(np.uint64)
+        pairs, pair_of, counts = np.unique((rank << self.WORD_BITS) | self.relative(words), return_inverse=True, return_counts=True)
         first = np.searchsorted(pairs, np.arange(len(self.contexts), dtype=np.uint64) << self.WORD_BITS)
         kinds = np.diff(np.append(first, len(pairs)))
         self.totals = np.add.reduceat(counts, first) if len(first) else np.zeros(0, np.int64)
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = min(0.98, max(0.1, once / max(1, once + 2 * twice)))  # the more pairs occur once, the more are still to come
-        self.pairs = EliasFano(pairs, len(first) << int(self.WORD_BITS))
+        discount = discount_of(counts)
         self.seen = self.quantised((counts - discount) / np.repeat(self.totals, kinds))
         self.unseen = self.quantised(discount * kinds / np.maximum(self.totals, 1))
+        self.pairs = EliasFano(pairs, len(first) << int(self.WORD_BITS))
+
+        triples, example, counts = np.unique(self._under(pair_of, earlier), return_index=True, return_counts=True)
+        pair, before = pair_of[example], self._under(rank[example], earlier[example])
+        del pair_of, rank, example
+        histories, history = np.unique(before, return_inverse=True)
+        totals, discount = np.bincount(history, counts, len(histories)), discount_of(counts)
+        left = discount * np.bincount(history, minlength=len(histories)) / np.maximum(totals, 1)
+        self.seen_triples = self.quantised((counts - discount) / totals[history] + left[history] * 10 ** (self.seen[pair] * STEP))
+        self.left = self.quantised(left)
+        self.triples = EliasFano(triples, len(pairs) << int(self.EARLIER_BITS))
+        self.histories = EliasFano(histories, len(first) << int(self.EARLIER_BITS))
+        self._starts = {level: getattr(self, level).buckets().astype(np.int32) for level in ("pairs", "triples", "histories")}
         self._map_levels()
 
     @classmethod
     def relative(cls, words: np.ndarray) -> np.ndarray:
         return words >> (np.uint64(64) - cls.WORD_BITS)
 
+    @classmethod
+    def _under(cls, entries: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return (entries.astype(np.uint64) << cls.EARLIER_BITS) | earlier
+
     @staticmethod
     def quantised(p: np.ndarray) -> np.ndarray:
         """One byte for each probability, rounded down so that they never add up to more than one."""
@@ -79,8 +106,9 @@ class NgramTrie:
 
     def _map_levels(self) -> None:
         """Move the levels to a file of this task that vanishes with it, mapped into memory."""
+        coded = [(level, part) for level in (self.pairs, self.triples, self.histories) for part in ("low", "high")]
         with tempfile.TemporaryFile() as file:
-            for owner, name in ((self.pairs, "low"), (self.pairs, "high"), (self, "seen")):
+            for owner, name in (*coded, (self, "seen"), (self, "seen_triples"), (self, "left")):
                 level = getattr(owner, name)
                 if len(level):
                     file.seek(0, os.SEEK_END)
@@ -89,19 +117,27 @@ class NgramTrie:
                     file.flush()
                     setattr(owner, name, np.memmap(file, level.dtype, "r", start, level.shape))
 
-    def score(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(log10 share, seen, total): the pair's probability where seen, else what its context leaves to unseen words.
+    def _find(self, level: str, wanted: np.ndarray) -> np.ndarray:
+        return getattr(self, level).find(wanted, self._starts[level])
+
+    def score(self, contexts: np.ndarray, words: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(log10 share, seen, total): the word's probability where its pair was seen, else what is left to unseen pairs.
 
-        An unknown context has total 0 and leaves everything to them.
+        The longest run that was seen decides. ``total`` counts the context; an unknown one has 0 and leaves everything.
         """
         result, seen, total = np.zeros(len(contexts)), np.zeros(len(contexts), bool), np.zeros(len(contexts), np.int64)
         if not len(self.contexts):
             return result, seen, total
         rank = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
         known = np.flatnonzero(self.contexts[rank] == contexts)
-        rank = rank[known].astype(np.uint64)
-        at = self.pairs.find((rank << self.WORD_BITS) | self.relative(words[known]), self.pairs.buckets())
-        hit = at >= 0
-        result[known] = np.where(hit, self.seen[np.maximum(at, 0)], self.unseen[rank.astype(np.int64)]) * STEP
-        seen[known], total[known] = hit, self.totals[rank.astype(np.int64)]
+        rank, earlier = rank[known], earlier[known]
+        pair = self._find("pairs", (rank.astype(np.uint64) << self.WORD_BITS) | self.relative(words[known]))
+        hit = pair >= 0
+        share = np.where(hit, self.seen[np.maximum(pair, 0)], self.unseen[rank]) * STEP
+        history = self._find("histories", self._under(rank, earlier))
+        share += np.where(history >= 0, self.left[np.maximum(history, 0)] * STEP, 0)
+        both = np.flatnonzero(hit & (history >= 0))
+        triple = self._find("triples", self._under(pair[both], earlier[both]))
+        share[both[triple >= 0]] = self.seen_triples[triple[triple >= 0]] * STEP
+        result[known], seen[known], total[known] = share, hit, self.totals[rank]
         return result, seen, total
