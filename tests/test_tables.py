@@ -77,6 +77,12 @@ def test_repeated_merge_publishes_what_was_merged_before_the_stop(spark, tmp_pat
     assert mids(read_as(late, table)) == want
 
 
+def test_merged_rows_go_to_their_folders_only_once(spark, tmp_path):
+    upsert_bars(str(tmp_path / "bars"), bars(spark, [("A", 2, 0, 1), ("B", 3, 0, 1)]), COLUMNS, str(tmp_path / "staging"))
+    assert len(list((tmp_path / "bars").glob("session=*/series=*"))) == 2
+    assert not list((tmp_path / "staging" / "merged").glob("session=*"))
+
+
 def test_late_ticks_merge_to_the_bars_of_all_ticks(spark, tmp_path):
     q = quotes(spark, [(i * 300_000, 90 + i, 110, 1, 1) for i in range(12)]).withColumn("symbol", F.lit("0700"))
     t = trades(spark, [(i * 400_000, "buy", 100 + i, 1) for i in range(6)])

@@ -72,7 +72,7 @@ def upsert(table_path: str, updates: DataFrame, keys: Sequence[str], partitions:
             current = read_as(updates, table_path).where(F.col(partitions[0]).isin(values))
             in_parts = matching(current, updates.select(*partitions).distinct(), partitions)
             merged = combined(in_parts.unionByName(updates)) if combined else matching(in_parts, updates, keys, "left_anti").unionByName(updates)
-        write_dataset(merged.repartition(*partitions), merged_path, partitions)
+        write_dataset(merged, merged_path)  # read once, as a whole: rows go to their folders when they are published
     write_dataset(read_as(updates, merged_path).repartition(*partitions), table_path, partitions, if_exists="partitions")
 
 
