@@ -1,14 +1,16 @@
 """Order steps are made where they are used: they are neither shuffled nor kept on the way."""
 
 import datetime as dt
+import json
 import os
-import re
 
+import pyarrow as pa
 import pytest
 
-from test_plans import exchanges, plan
+from test_plans import PYTHON_NODES, exchanges, plan
 from tickscope import jobs
-from tickscope.operators.orders import order_slices, spell_steps, with_fill_probability, with_regimes
+from tickscope.operators import replay
+from tickscope.operators.orders import order_slices, order_spells, spell_steps, with_fill_probability, with_regimes
 from tickscope.operators.replay import replay_orders
 
 POLICIES = "mode string, tol_normal double, tol_low double, tol_high double, cross_on_high boolean, fill_fraction double"
@@ -36,7 +38,33 @@ def test_orders_move_once_for_slices_and_replay(spark, spells):
     text = plan(replay_orders(order_slices(spells), policies))
     assert exchanges(text) == [["order_id"]]
     assert text.index("Generate") < text.index("Exchange hashpartitioning")  # plans are read from below: spells move, not steps
-    assert re.search(r"FlatMapGroupsInPandas \[order_id#\d+L?\]", text)  # not once for every policy
+    assert PYTHON_NODES.findall(text) == ["MapInArrow"]  # not once for every policy
+
+
+def test_orders_stay_where_they_met_the_market(spark):
+    start = dt.datetime(2026, 3, 2, 12)
+    orders = spark.createDataFrame([(i, "S", start.date(), start + dt.timedelta(minutes=i), 10.0, 90) for i in range(100)],
+                                   "order_id long, symbol string, session date, start_ts timestamp, order_qty double, horizon int")
+    states = spark.createDataFrame([("S", start.date(), start, start + dt.timedelta(hours=3), *[1.0] * 5)],
+                                   "symbol string, session date, ts timestamp, until timestamp, mid double, best_bid double, best_ask double, urgency_pca1 double, vol_60s double")
+    policies = spark.createDataFrame([("a", 1.0, 1.0, 1.0, False, 0.5)], POLICIES)
+    logs = replay_orders(order_slices(order_spells(orders, states, 4)), policies)
+    assert exchanges(plan(logs)) and not any("order_id" in keys for keys in exchanges(plan(logs)))
+    assert logs.where("action != 'final_cross'").select("order_id", "step").distinct().count() == 100 * 90
+
+
+def test_orders_may_begin_in_one_batch_and_end_in_another(monkeypatch):
+    policies = json.dumps([{"mode": "a", "tol_normal": 3.0, "tol_low": 3.0, "tol_high": 3.0, "cross_on_high": False, "fill_fraction": 0.5}])
+    steps = pa.Table.from_pylist([
+        {"order_id": order, "step": step, "ts": step, "order_qty": 10.0, "horizon": n, "target_qty": step * 10.0 / n, "mid": 2.0, "best_bid": 1.0, "best_ask": 3.0,
+         "urgency": 0.0, "regime": "normal", "p_fill_passive": 0.5, "passive_ok": step % 2 == 0, "is_last": step == n, "policies": policies if step == 1 else None}
+        for order, n in ((1, 4), (2, 7), (3, 1), (4, 5)) for step in range(1, n + 1)
+    ])
+    logs = lambda: sorted((r for b in replay.replay_batches(steps.to_batches(3), replay.FILLS_COLUMNS) for r in b.to_pylist()), key=lambda r: (r["order_id"], r["log_seq"]))
+    whole = logs()
+    assert {r["order_id"]: r["cum_qty"] for r in whole} == dict.fromkeys(range(1, 5), 10.0)
+    monkeypatch.setattr(replay, "STEPS_AT_ONCE", 4)
+    assert logs() == whole
 
 
 def written(spark, job: str) -> set[str]:

@@ -9,7 +9,7 @@ from tickscope.operators.replay import replay_orders
 from tickscope.plans.market import build_features
 from tickscope.sources.ticks import read_table
 
-PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
+PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|MapInArrow|PythonUDF")
 
 
 def plan(df) -> str:
@@ -71,5 +71,5 @@ def test_python_only_in_factor_solve_and_replay(spark, data_root):
         "mode string, tol_normal double, tol_low double, tol_high double, cross_on_high boolean, fill_fraction double",
     )
     replay = plan(replay_orders(slices, policies))
-    assert "FlatMapGroupsInPandas" in replay
+    assert PYTHON_NODES.findall(replay) == ["MapInArrow"]
     assert exchanges(replay) == [["order_id"]]  # however many policies there are
