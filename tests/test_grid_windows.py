@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickscope.operators.align import GRID_COLUMNS, aligned_grid, attach_factor
+from helpers import assert_same, spark_rows
+from test_plans import exchanges, plan
+from tickscope.operators.align import GRID_COLUMNS, aligned_grid, attach_factor, unscored_states
 from tickscope.operators.orders import current_orders, order_windows, uncovered_orders, valid_orders
 from tickscope.plans import study
 from tickscope.sources.datasets import run_dir
@@ -51,6 +53,13 @@ def test_grid_equals_reindex_and_ffill(spark, market):
         assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=0, atol=0), c
 
 
+def test_states_alone_move_bars_once(spark, market):
+    d, m = market
+    alone = study.prepare_states(read_table(spark, d, "quote_ticks"), read_table(spark, d, "trade_ticks"), run_dir(spark, "states-test"))
+    assert_same(spark_rows(alone), spark_rows(m.states), ["symbol", "session", "ts"])
+    assert exchanges(plan(unscored_states(m.features))) == [["symbol", "session"]]
+
+
 def test_windows_and_uncovered_match_brute_force(spark, market):
     d, m = market
     orders = valid_orders(current_orders(read_table(spark, d, "parent_orders")))
