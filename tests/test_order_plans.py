@@ -3,9 +3,11 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from test_plans import PYTHON_NODES, exchanges, plan
 from tickscope import jobs
@@ -41,6 +43,28 @@ def test_orders_move_once_for_slices_and_replay(spark, spells):
     assert PYTHON_NODES.findall(text) == ["MapInArrow"]  # not once for every policy
 
 
+def test_replay_reads_only_what_its_columns_need(spark, spells):
+    slices = order_slices(spells)
+    policies = spark.createDataFrame([("a", 1.0, 1.0, 1.0, False, 0.5), ("b", 0.0, 0.0, 0.0, True, 0.5)], POLICIES)
+    columns = ["order_id", "mode", "log_seq", "cum_qty", "regime"]
+    few = replay_orders(slices, policies, columns)
+    assert few.columns == columns
+    text = few._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in text
+    assert not {"best_ask", "mid", "ts"} & set(re.findall(r"(\w+)#", text.split("MapInArrow")[1].split("Join")[0]))
+    whole = replay_orders(slices, policies).join(slices.select("order_id", "step", "regime"), ["order_id", "step"]).select(*columns)
+    assert sorted(few.collect()) == sorted(whole.collect())
+
+
+def test_each_log_is_in_one_piece(spark, spells):
+    policies = spark.createDataFrame([("b", 9.0, 9.0, 9.0, False, 0.1), ("a", 1.0, 1.0, 1.0, False, 0.5)], POLICIES)
+    other = spells.withColumn("order_id", F.lit(2).cast("long"))
+    rows = replay_orders(order_slices(spells.union(other).coalesce(1)), policies).select("order_id", "mode", "log_seq").collect()
+    starts = [r for r, before in zip(rows, [None, *rows]) if before is None or r[:2] != before[:2]]
+    assert len(starts) == 4 and {r.log_seq for r in starts} == {1}
+    assert all(b.log_seq == a.log_seq + 1 for a, b in zip(rows, rows[1:]) if a[:2] == b[:2])
+
+
 def test_orders_stay_where_they_met_the_market(spark):
     start = dt.datetime(2026, 3, 2, 12)
     orders = spark.createDataFrame([(i, "S", start.date(), start + dt.timedelta(minutes=i), 10.0, 90) for i in range(100)],
