@@ -162,3 +162,9 @@ def test_latest_quote_wins_in_its_second(spark):
     rows = [(FILE, "v", None, 1572566400000000 + o, o, 1.0, a, b, 1.0) for o, b, a in ((0, 99.0, 101.0), (900_000, 98.0, None), (900_000, 97.0, None))]
     bar = quote_bars(spark.createDataFrame(rows, QUOTE_SCHEMA)).first()
     assert (bar.best_bid, bar.best_ask, bar.mid) == (98.0, 101.0, 100.0)
+
+
+def test_tables_are_stored_in_little_space(spark, tmp_path):
+    write_dataset(spark.range(10), str(tmp_path / "table"))
+    parts = [f.name for f in (tmp_path / "table").glob("*.parquet")]
+    assert parts and all(name.endswith(".zstd.parquet") for name in parts)
